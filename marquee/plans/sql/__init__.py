@@ -1,0 +1,16 @@
+"""DuckDB SQL stating what each query returns, one ``<query>.sql`` file per query.
+
+The statements read the stored tables as views named ``weekly_pages``,
+``detail_pages``, ``weekly_facts`` and ``quarter_totals``.  They are an
+independent statement of the result used to test the Spark jobs.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+HERE = Path(__file__).parent
+
+
+def reference_sql() -> dict[str, str]:
+    return {p.stem: p.read_text() for p in sorted(HERE.glob("*.sql"))}
