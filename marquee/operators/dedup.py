@@ -40,9 +40,18 @@ def first_per_key(df: DataFrame, key: Sequence[str], order: Sequence[Column],
     return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
+def tie_breaks() -> list[Column]:
+    """Remaining columns, so that rows equal on the precedence still pick one winner
+    whatever their order: a known release date or lifetime figure first."""
+    return [F.col("open_date").asc_nulls_last(), F.col("audience_cum").asc_nulls_last(),
+            F.col("movie_code").asc(), F.col("audience").asc(), F.col("sales").asc(),
+            F.col("screens").asc(), F.col("show_range").asc()]
+
+
 def fact_order() -> list[Column]:
     """Precedence of stored fact rows: request date, list position, load time."""
-    return [F.col("request_date").asc(), F.col("pos").asc(), F.col("loaded_at").asc()]
+    return [F.col("request_date").asc(), F.col("pos").asc(), F.col("loaded_at").asc(),
+            *tie_breaks()]
 
 
 def drop_replayed_weeks(facts: DataFrame, key: str = "title",
@@ -79,7 +88,7 @@ def combined_fact_rows(stored: DataFrame, page_rows: DataFrame) -> DataFrame:
 def combined_order() -> list[Column]:
     """Precedence over stored and page rows: date, position, stored first, then time."""
     return [F.col("request_date").asc(), F.col("pos").asc(), F.col("_src").asc(),
-            F.col("_ts").asc()]
+            F.col("_ts").asc(), *tie_breaks()]
 
 
 def dedup_combined(rows: DataFrame, key: str = "title") -> DataFrame:

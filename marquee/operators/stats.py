@@ -109,49 +109,51 @@ def confidence_band(points: DataFrame, by: Sequence[str] = AREA_PERIOD, x: str =
                     level: float = 0.95, seed: int = 0, min_points: int = 3) -> DataFrame:
     """Bootstrap band around each group's line of y on x, on an even grid of x.
 
-    Each group's points (at most the sample size) are gathered into an array.
-    Replicate ``b`` draws, for ``i`` in 0..n-1, the point at
+    One aggregate per group gathers its points (at most the sample size) and
+    fits its line.  Replicate ``b`` draws, for ``i`` in 0..n-1, the point at
     ``pmod(xxhash64(seed, group, b, i), n)``: repeatable and independent of
-    partitioning.  Draw rows are generated next to their group's row, so the
-    per-replicate refit (the exact-moment line of :func:`line_fit`) is
-    combined map-side and one row per replicate crosses the shuffle.
-    Resamples with constant x are dropped.  The replicate lines of a group
-    (at most ``n_boot``) are then gathered and, at each of ``grid`` evenly
-    spaced x values, ``lo`` and ``hi`` are the linearly interpolated
-    percentiles of the lines' values.
+    partitioning.  Draw rows are generated next to their group's row, so each
+    replicate's exact-moment refit is combined map-side and one row per
+    replicate crosses the shuffle; resamples with constant x are dropped.
+    The replicate lines of a group (at most ``n_boot``) are gathered and, at
+    each of ``grid`` evenly spaced x values, ``lo`` and ``hi`` are linearly
+    interpolated percentiles of the lines' values there.
     """
     alpha = (1.0 - level) / 2.0
     by = list(by)
-    fits = line_fit(points, by, x, y)
+    group = [*by, "x_lo", "x_hi", "slope", "intercept"]
     gathered = (points.groupBy(*by)
                 .agg(F.collect_list(F.struct(F.col(x).alias("x"), F.col(y).alias("y")))
                      .alias("_pts"),
                      F.min(F.col(x).cast("double")).alias("x_lo"),
-                     F.max(F.col(x).cast("double")).alias("x_hi"))
-                .join(fits, by)
+                     F.max(F.col(x).cast("double")).alias("x_hi"),
+                     *moments(points, by, x, y))
+                .select(*by, "_pts", "x_lo", "x_hi", "n", *fit_columns()[:2])
                 .filter((F.col("n") >= min_points) & F.col("slope").isNotNull()))
 
     n = F.size("_pts")
-    draws = (gathered.select(*by, "_pts", F.explode(F.sequence(F.lit(0), F.lit(n_boot - 1)))
-                             .alias("_b"))
-             .select(*by, "_pts", "_b", F.explode(F.sequence(F.lit(0), n - 1)).alias("_i"))
-             .select(*by, "_b", F.element_at(
-                 "_pts", (F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in by], "_b", "_i"),
-                                 n.cast("long")) + 1).cast("int")).alias("_p"))
-             .select(*by, "_b", F.col("_p.x").alias("_x"), F.col("_p.y").alias("_y")))
-    replicate_lines = (line_fit(draws, [*by, "_b"], "_x", "_y")
-                       .filter(F.col("slope").isNotNull())
-                       .groupBy(*by)
-                       .agg(F.collect_list(F.struct(F.col("intercept").alias("a"),
-                                                    F.col("slope").alias("s"))).alias("_lines")))
+    keys = [F.col(c) for c in by]
+    drawn = F.transform(F.sequence(F.lit(0), n - 1), lambda i: F.element_at(
+        "_pts", (F.pmod(F.xxhash64(F.lit(seed), *keys, F.col("_b"), i), n.cast("long")) + 1)
+        .cast("int")))
+    draws = (gathered.select(*group, "_pts",
+                             F.explode(F.sequence(F.lit(0), F.lit(n_boot - 1))).alias("_b"))
+             .select(*group, "_b", F.explode(drawn).alias("_p"))
+             .select(*group, "_b", F.col("_p.x").alias("_x"), F.col("_p.y").alias("_y")))
+    refit = fit_columns("_r")
+    replicates = (draws.groupBy(*group, "_b").agg(*moments(draws, group, "_x", "_y", "_r"))
+                  .select(*group, refit[0].alias("_s"), refit[1].alias("_a"))
+                  .filter(F.col("_s").isNotNull())
+                  .groupBy(*group)
+                  .agg(F.collect_list(F.struct(F.col("_a").alias("a"), F.col("_s").alias("s")))
+                       .alias("_lines")))
 
     g = F.col("grid_index")
     gx = F.col("x_lo") + (F.col("x_hi") - F.col("x_lo")) * g.cast("double") / F.lit(float(grid - 1))
-    grid_rows = (gathered.select(*by, "x_lo", "x_hi", "slope", "intercept")
-                 .join(replicate_lines, by)
+    grid_rows = (replicates
                  .withColumn("grid_index", F.explode(F.sequence(F.lit(0), F.lit(grid - 1))))
                  .withColumn("x", gx)
-                 .withColumn("_v", F.array_sort(F.transform(
+                 .withColumn("_v", F.sort_array(F.transform(
                      "_lines", lambda f: f["a"] + f["s"] * F.col("x")))))
 
     def pct(q: float) -> Column:

@@ -11,6 +11,7 @@ from marquee.functions import target_date_text as date_text
 from marquee.operators import calendar, dedup, quality, rollup, sketches
 from marquee.operators.relational import known_rows, new_rows
 from marquee.plans import inputs
+from marquee.schemas import FACT_COLUMNS
 from marquee.sources import detail_pages as detail_src
 from marquee.sources import tables
 from marquee.sources import weekly_pages as page_src
@@ -119,14 +120,15 @@ def duplicate_fetches(spark: SparkSession, folder: str) -> DataFrame:
 def known_titles(spark: SparkSession, folder: str) -> DataFrame:
     """New batch rows whose title is already stored for their area and quarter."""
     stored = tables.weekly_facts(spark, folder)
-    return known_rows(inputs.new_fact_rows(inputs.page_batch(spark, folder).rows, stored),
-                      stored)
+    rows = known_rows(inputs.new_fact_rows(inputs.page_batch(spark, folder).rows, stored), stored)
+    return rows.select(*FACT_COLUMNS)
 
 
 def new_titles(spark: SparkSession, folder: str) -> DataFrame:
     """New batch rows whose title is not yet stored for their area and quarter."""
     stored = tables.weekly_facts(spark, folder)
-    return new_rows(inputs.new_fact_rows(inputs.page_batch(spark, folder).rows, stored), stored)
+    rows = new_rows(inputs.new_fact_rows(inputs.page_batch(spark, folder).rows, stored), stored)
+    return rows.select(*FACT_COLUMNS)
 
 
 def weekly_json_source(spark: SparkSession, folder: str) -> DataFrame:

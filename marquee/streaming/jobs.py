@@ -25,7 +25,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.operators import ranking
+from marquee.operators import dedup, ranking, rollup
 from marquee.plans import inputs
 from marquee.schemas import (DETAIL_PAGES, FACT_COLUMNS, PERIOD, TOTALS_COLUMNS,
                              WEEKLY_PAGES)
@@ -87,8 +87,19 @@ class PageStream:
         snapshots.overwrite_partitions(ranking.quarter_ranking(fresh).select(*RANKING_COLUMNS),
                                        self.ranking, PERIOD)
 
+    def bootstrap(self) -> None:
+        """Build totals and ranking of every stored period once, before any page lands."""
+        if snapshots.exists(self.spark, self.totals):
+            return
+        totals = rollup.rollup_totals(dedup.dedup_for_rollup(self.stored)).select(*TOTALS_COLUMNS)
+        snapshots.overwrite_partitions(totals, self.totals, PERIOD)
+        written = self.spark.read.parquet(self.totals)
+        snapshots.overwrite_partitions(ranking.quarter_ranking(written).select(*RANKING_COLUMNS),
+                                       self.ranking, PERIOD)
+
     def run(self, source: str, max_files_per_trigger: int | None = None) -> None:
         """Process every page file under ``source`` and stop (restartable from the checkpoint)."""
+        self.bootstrap()
         reader = self.spark.readStream.schema(WEEKLY_PAGES)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
