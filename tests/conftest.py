@@ -40,6 +40,14 @@ def medium_folder() -> str:
     return os.path.join(data_root(), "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_folder() -> str:
+    path = os.path.join(data_root(), "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd-rows copy of the tables")
+    return path
+
+
 @pytest.fixture
 def scratch(spark) -> str:
     """A new folder for one test's written tables."""
