@@ -109,8 +109,9 @@ def confidence_band(points: DataFrame, by: Sequence[str] = AREA_PERIOD, x: str =
                     level: float = 0.95, seed: int = 0, min_points: int = 3) -> DataFrame:
     """Bootstrap band around each group's line of y on x, on an even grid of x.
 
-    One aggregate per group gathers its points (at most the sample size) and
-    fits its line.  Replicate ``b`` draws, for ``i`` in 0..n-1, the point at
+    One aggregate per group gathers its points (at most the sample size),
+    sorted so that their order does not depend on partitioning, and fits
+    its line.  Replicate ``b`` draws, for ``i`` in 0..n-1, the point at
     ``pmod(xxhash64(seed, group, b, i), n)``: repeatable and independent of
     partitioning.  Draw rows are generated next to their group's row, so each
     replicate's exact-moment refit is combined map-side and one row per
@@ -123,8 +124,8 @@ def confidence_band(points: DataFrame, by: Sequence[str] = AREA_PERIOD, x: str =
     by = list(by)
     group = [*by, "x_lo", "x_hi", "slope", "intercept"]
     gathered = (points.groupBy(*by)
-                .agg(F.collect_list(F.struct(F.col(x).alias("x"), F.col(y).alias("y")))
-                     .alias("_pts"),
+                .agg(F.sort_array(F.collect_list(F.struct(F.col(x).alias("x"),
+                                                          F.col(y).alias("y")))).alias("_pts"),
                      F.min(F.col(x).cast("double")).alias("x_lo"),
                      F.max(F.col(x).cast("double")).alias("x_hi"),
                      *moments(points, by, x, y))

@@ -42,7 +42,9 @@ def test_band_matches_independent_bootstrap(spark, small_folder):
         assert len(rows) == 100
         gx = np.array([r.x for r in rows])
         assert gx[0] == pytest.approx(x.min()) and gx[-1] == pytest.approx(x.max())
-        lo, hi = _numpy_band(x, y, gx, 1000, np.random.default_rng(1))
+        # A long independent bootstrap stands for the resampling distribution itself;
+        # two 1000-resample runs differ from each other by up to about 10% of the width.
+        lo, hi = _numpy_band(x, y, gx, 20000, np.random.default_rng(1))
         slope, intercept = np.polyfit(x, y, 1)
         for r, l, h, xv in zip(rows, lo, hi, gx):
             tol = 0.1 * (h - l) + 1e-9

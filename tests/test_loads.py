@@ -43,11 +43,11 @@ def test_merge_touches_only_batch_periods(spark, small_folder, scratch):
     loads.merge_totals_into(spark, legacy, batch, scratch)
     untouched = f"{scratch}/year=2019/quarter=1"
     before = {f: os.path.getmtime(os.path.join(untouched, f)) for f in os.listdir(untouched)}
-    first = loads.merge_totals_into(spark, legacy, batch, scratch)
+    first = rows_of_spark(loads.merge_totals_into(spark, legacy, batch, scratch))
     after = {f: os.path.getmtime(os.path.join(untouched, f)) for f in os.listdir(untouched)}
     assert before == after
-    second = loads.merge_totals_into(spark, legacy, batch, scratch)
-    _same(first, second)
+    second = rows_of_spark(loads.merge_totals_into(spark, legacy, batch, scratch))
+    assert sorted(first, key=repr) == sorted(second, key=repr)
 
 
 def test_compaction_is_idempotent(spark, small_folder, scratch):
