@@ -9,6 +9,7 @@ final divisions.  A zero variance gives null instead of an error.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -104,68 +105,78 @@ def apply_line(df: DataFrame, fits: DataFrame, by: Sequence[str] = AREA_PERIOD,
     return joined.withColumn(out, F.col("intercept") + F.col("slope") * F.col(x).cast("double"))
 
 
+BAND_SCHEMA = ("grid_index int, x double, fit double, lo double, hi double")
+
+
+def _band_of_group(n_boot: int, grid: int, level: float, seed: int, min_points: int):
+    """The per-group bootstrap, vectorised with numpy over one group's points."""
+    alpha = (1.0 - level) / 2.0
+
+    def run(key, pdf):
+        import numpy as np
+        import pandas as pd
+
+        cols = ["grid_index", "x", "fit", "lo", "hi"]
+        pts = pdf.sort_values(["x", "y"])
+        x = pts["x"].to_numpy(dtype="float64")
+        y = pts["y"].to_numpy(dtype="float64")
+        n = len(x)
+        if n < min_points or x.min() == x.max():
+            return pd.DataFrame({c: [] for c in cols}).astype(
+                {"grid_index": "int32", "x": "float64", "fit": "float64", "lo": "float64",
+                 "hi": "float64"})
+        # Draws depend only on the seed and the group key, never on partitioning.
+        digest = [zlib.crc32(repr(k).encode("utf-8")) for k in key]
+        rng = np.random.default_rng([int(seed), *digest])
+        idx = rng.integers(0, n, size=(n_boot, n))
+        xs, ys = x[idx], y[idx]
+        mx, my = xs.mean(axis=1, keepdims=True), ys.mean(axis=1, keepdims=True)
+        vxx = ((xs - mx) ** 2).sum(axis=1)
+        vxy = ((xs - mx) * (ys - my)).sum(axis=1)
+        keep = xs.min(axis=1) < xs.max(axis=1)
+        slope = vxy[keep] / vxx[keep]
+        intercept = my[keep, 0] - slope * mx[keep, 0]
+        gx = np.linspace(x.min(), x.max(), grid)
+        values = intercept[:, None] + slope[:, None] * gx[None, :]
+        lo, hi = np.percentile(values, [100 * alpha, 100 * (1 - alpha)], axis=0)
+        cx, cy = x - x.mean(), y - y.mean()
+        s = (cx * cy).sum() / (cx * cx).sum()
+        a = y.mean() - s * x.mean()
+        return pd.DataFrame({"grid_index": np.arange(grid, dtype="int32"), "x": gx,
+                             "fit": a + s * gx, "lo": lo, "hi": hi})
+
+    return run
+
+
 def confidence_band(points: DataFrame, by: Sequence[str] = AREA_PERIOD, x: str = "sales",
                     y: str = "screens", n_boot: int = 1000, grid: int = 100,
                     level: float = 0.95, seed: int = 0, min_points: int = 3) -> DataFrame:
     """Bootstrap band around each group's line of y on x, on an even grid of x.
 
-    One aggregate per group gathers its points (at most the sample size),
-    sorted so that their order does not depend on partitioning, and fits
-    its line.  Replicate ``b`` draws, for ``i`` in 0..n-1, the point at
-    ``pmod(xxhash64(seed, group, b, i), n)``: repeatable and independent of
-    partitioning.  Draw rows are generated next to their group's row, so each
-    replicate's exact-moment refit is combined map-side and one row per
-    replicate crosses the shuffle; resamples with constant x are dropped.
-    The replicate lines of a group (at most ``n_boot``) are gathered and, at
-    each of ``grid`` evenly spaced x values, ``lo`` and ``hi`` are linearly
-    interpolated percentiles of the lines' values there.
+    Spark groups the points by ``by`` (one shuffle of the sample, whose
+    groups hold at most the sample size) and each group is resampled in one
+    vectorised step: ``n_boot`` resamples of n points drawn with
+    replacement, each refitted by least squares; resamples with constant x
+    are dropped.  ``lo`` and ``hi`` are the percentiles of the refitted
+    lines at ``grid`` evenly spaced x from the least to the greatest x;
+    ``fit`` is the group's own line.  Groups with fewer than ``min_points``
+    points or constant x give no rows.  The draws are seeded by ``seed`` and
+    the group key, so the band is repeatable whatever the partitioning.
+    Resampling is a per-group simulation with no relational form, which is
+    why it runs as a grouped pandas function; everything around it stays in
+    Spark.
     """
-    alpha = (1.0 - level) / 2.0
     by = list(by)
-    group = [*by, "x_lo", "x_hi", "slope", "intercept"]
-    gathered = (points.groupBy(*by)
-                .agg(F.sort_array(F.collect_list(F.struct(F.col(x).alias("x"),
-                                                          F.col(y).alias("y")))).alias("_pts"),
-                     F.min(F.col(x).cast("double")).alias("x_lo"),
-                     F.max(F.col(x).cast("double")).alias("x_hi"),
-                     *moments(points, by, x, y))
-                .select(*by, "_pts", "x_lo", "x_hi", "n", *fit_columns()[:2])
-                .filter((F.col("n") >= min_points) & F.col("slope").isNotNull()))
-
-    n = F.size("_pts")
-    keys = [F.col(c) for c in by]
-    drawn = F.transform(F.sequence(F.lit(0), n - 1), lambda i: F.element_at(
-        "_pts", (F.pmod(F.xxhash64(F.lit(seed), *keys, F.col("_b"), i), n.cast("long")) + 1)
-        .cast("int")))
-    draws = (gathered.select(*group, "_pts",
-                             F.explode(F.sequence(F.lit(0), F.lit(n_boot - 1))).alias("_b"))
-             .select(*group, "_b", F.explode(drawn).alias("_p"))
-             .select(*group, "_b", F.col("_p.x").alias("_x"), F.col("_p.y").alias("_y")))
-    refit = fit_columns("_r")
-    replicates = (draws.groupBy(*group, "_b").agg(*moments(draws, group, "_x", "_y", "_r"))
-                  .select(*group, refit[0].alias("_s"), refit[1].alias("_a"))
-                  .filter(F.col("_s").isNotNull())
-                  .groupBy(*group)
-                  .agg(F.collect_list(F.struct(F.col("_a").alias("a"), F.col("_s").alias("s")))
-                       .alias("_lines")))
-
-    g = F.col("grid_index")
-    gx = F.col("x_lo") + (F.col("x_hi") - F.col("x_lo")) * g.cast("double") / F.lit(float(grid - 1))
-    grid_rows = (replicates
-                 .withColumn("grid_index", F.explode(F.sequence(F.lit(0), F.lit(grid - 1))))
-                 .withColumn("x", gx)
-                 .withColumn("_v", F.sort_array(F.transform(
-                     "_lines", lambda f: f["a"] + f["s"] * F.col("x")))))
-
-    def pct(q: float) -> Column:
-        m = F.size("_v")
-        pos = F.lit(q) * (m - 1).cast("double")
-        lo_i = F.floor(pos).cast("int")
-        frac = pos - lo_i.cast("double")
-        a = F.element_at("_v", lo_i + 1)
-        b = F.element_at("_v", F.least(lo_i + 2, m))
-        return F.when(m > 0, a + (b - a) * frac)
-
-    return grid_rows.select(*by, g.cast("int").alias("grid_index"), "x",
-                            (F.col("intercept") + F.col("slope") * F.col("x")).alias("fit"),
-                            pct(alpha).alias("lo"), pct(1.0 - alpha).alias("hi"))
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}"
+                       for f in points.select(*by).schema.fields) + ", " + BAND_SCHEMA
+    pts = points.select(*by, F.col(x).cast("double").alias("x"),
+                        F.col(y).cast("double").alias("y"))
+    fn = _band_of_group(n_boot, grid, level, seed, min_points)
+
+    def per_group(key, pdf):
+        out = fn(key, pdf)
+        for i, c in enumerate(by):
+            out.insert(i, c, key[i])
+        return out
+
+    return pts.groupBy(*by).applyInPandas(per_group, schema)

@@ -76,3 +76,26 @@ def test_empty_input_keeps_schema(spark):
     assert out.columns == ["area_code", "year", "quarter", "rank", "title", "open_date",
                            "audience", "audience_text"]
     assert stats.sales_screens_fit(empty).count() == 0
+
+
+def test_merge_adds_known_keys_and_passes_others(spark):
+    from marquee.operators.rollup import merge_totals
+    ddl = ", ".join(f"{c} {t}" for c, t in zip(TOTALS_COLUMNS, [
+        "string", "int", "int", "string", "string", "date", "bigint", "bigint", "bigint",
+        "bigint", "string", "date", "date"]))
+    existing = spark.createDataFrame([
+        ("A", 2024, 1, "Known", "1", D("2024-01-03"), 100, 100, 1000, 10, "20240101~20240107",
+         None, D("2024-01-01")),
+        ("A", 2024, 1, "Old only", "2", None, 5, 5, 50, 1, "20240101~20240107", None,
+         D("2024-01-01"))], ddl)
+    batch = spark.createDataFrame([
+        ("A", 2024, 1, "Known", "9", D("2024-01-09"), 40, 140, 400, 4, "20240108~20240114",
+         D("2024-01-08"), D("2024-01-08")),
+        ("A", 2024, 1, "New only", "3", None, 7, 7, 70, 2, "20240108~20240114",
+         D("2024-01-08"), D("2024-01-08"))], ddl)
+    got = {r.title: r for r in merge_totals(existing, batch).collect()}
+    k = got["Known"]
+    assert (k.movie_code, k.open_date, k.audience, k.audience_cum, k.sales, k.screens,
+            k.show_range, k.first_week, k.last_week) == (
+        "1", D("2024-01-03"), 140, 140, 1400, 14, "20240108~20240114", None, D("2024-01-08"))
+    assert got["Old only"].audience == 5 and got["New only"].audience == 7

@@ -14,13 +14,19 @@ def plan_text(df) -> str:
 
 @pytest.mark.parametrize("job", [reports.quarter_ranking, reports.genre_counts,
                                  reports.sales_screens_report, reports.combined_ranking,
-                                 audits.drop_replayed_weeks, reports.fit_confidence_band])
+                                 audits.drop_replayed_weeks, reports.audience_correlations])
 def test_no_python_udf(spark, small_folder, job):
     text = plan_text(job(spark, small_folder))
     for node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "PythonUDF"):
         assert node not in text
 
 
+def test_band_resamples_in_one_grouped_step(spark, small_folder):
+    text = plan_text(reports.fit_confidence_band(spark, small_folder))
+    assert text.count("FlatMapGroupsInPandas") == 1
+    assert "BatchEvalPython" not in text
+
+
 def test_top_k_limited_per_group_before_shuffle(spark, small_folder):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
