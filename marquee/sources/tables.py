@@ -59,6 +59,15 @@ def period_filter(year: int | None = None, quarters: Iterable[int] | None = None
     return cond
 
 
+def periods_filter(periods: Iterable[tuple[int, int]]):
+    """Predicate selecting the listed (year, quarter) pairs; it reaches the scan as a
+    pushed filter, and prunes partitions of a table partitioned by period."""
+    cond = F.lit(False)
+    for year, quarter in sorted(set(periods)):
+        cond = cond | ((F.col("year") == F.lit(int(year))) & (F.col("quarter") == F.lit(int(quarter))))
+    return cond
+
+
 def totals_scan(spark: SparkSession, folder: str, year: int | None = None,
                 quarters: Iterable[int] | None = None) -> DataFrame:
     """Stored legacy totals of the chosen periods, every row kept, declared types.

@@ -158,3 +158,8 @@ class PageBatch:
         return (self.usable.select(F.year("request_date").alias("year"),
                                    F.quarter("request_date").alias("quarter"))
                 .distinct())
+
+    def touched_period_list(self) -> list[tuple[int, int]]:
+        """The touched periods on the driver: at most a few quarters per batch, so
+        they can become a pushed filter on the stored tables."""
+        return [(r.year, r.quarter) for r in self.touched_periods().collect()]
