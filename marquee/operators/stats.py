@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from marquee.schemas import AREA_PERIOD
 
-WIDE = "decimal(38,0)"
 
 
 def _d(c: str) -> Column:

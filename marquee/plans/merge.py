@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marquee.operators import rollup
 from marquee.plans import inputs
@@ -20,7 +19,3 @@ def merged_totals(spark: SparkSession, folder: str) -> DataFrame:
     existing = rollup.legacy_as_totals(tables.quarter_totals(spark, folder))
     batch = inputs.period_totals(spark, folder)
     return rollup.merge_totals(existing, batch).select(*TOTALS_COLUMNS)
-
-
-def touched(df: DataFrame) -> DataFrame:
-    return df.select("year", "quarter").distinct()

@@ -627,6 +627,15 @@ SELECT movie_code, count(*) AS total_rows, CAST(sum(audience) AS BIGINT) AS audi
 FROM totals WHERE movie_code NOT IN (SELECT movie_code FROM dimension) GROUP BY movie_code
 """
 
+AREA_SHARE = _with(TOTALS) + """, per_area AS (
+  SELECT area_code, year, quarter, CAST(sum(audience) AS BIGINT) AS audience, count(*) AS titles
+  FROM totals GROUP BY area_code, year, quarter
+)
+SELECT area_code, year, quarter, audience, titles,
+       audience / CAST(sum(audience) OVER (PARTITION BY year, quarter) AS BIGINT) AS share
+FROM per_area
+"""
+
 STREAM_PERIOD_TOTALS = LOAD_PERIOD_TOTALS
 STREAM_QUARTER_RANKING = QUARTER_RANKING
 STREAM_PAYLOAD_QUARANTINE = PAYLOAD_QUARANTINE
@@ -651,6 +660,6 @@ def reference_sql() -> dict[str, str]:
              "audience_correlations", "load_movie_detail", "stream_movie_detail",
              "detail_quarantine", "detail_json_source", "explode_genres", "genre_lookup",
              "genre_counts", "codes_without_detail", "stream_period_totals",
-             "stream_quarter_ranking", "stream_payload_quarantine"]
+             "stream_quarter_ranking", "stream_payload_quarantine", "area_share"]
     g = globals()
     return {name: g[name.upper()] for name in names}

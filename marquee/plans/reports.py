@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.functions import quarter_label, thousands
@@ -43,6 +43,21 @@ def combined_ranking_summed(spark: SparkSession, folder: str, year: int = REPORT
     return ranking.combined_ranking_summed(inputs.period_totals(spark, folder), year, quarters, k)
 
 
+def area_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Each area's audience, titles and share of its quarter's audience over all areas.
+
+    Areas differ in size by orders of magnitude; the share shows how the
+    audience of a quarter splits between them.  Totals are summed per area
+    first (map-side combined), so the per-quarter window sees one row per
+    area.
+    """
+    per_area = (inputs.period_totals(spark, folder).groupBy(*AREA_PERIOD)
+                .agg(F.sum("audience").alias("audience"), F.count(F.lit(1)).alias("titles")))
+    quarter = Window.partitionBy("year", "quarter")
+    return per_area.select(*AREA_PERIOD, "audience", "titles",
+                           (F.col("audience") / F.sum("audience").over(quarter)).alias("share"))
+
+
 def rank_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct legacy total row numbered within its area and quarter."""
     rows = tables.quarter_totals(spark, folder).distinct()

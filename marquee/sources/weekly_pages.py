@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions import all_digits, blank_to_null, parse_open_date, range_start
+from marquee.functions.json import decode_once
 from marquee.schemas import CORRUPT, ENTRY_FIELDS, WEEKLY_BODY
 
 PAGE_REASONS = ("http_status", "parse", "shape")
@@ -36,8 +37,8 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     The body is decoded once with an explicit schema; nothing is inferred.
     """
     j = "_page"
-    parsed = pages.withColumn(j, F.from_json(F.col("body"), WEEKLY_BODY,
-                                             {"columnNameOfCorruptRecord": CORRUPT}))
+    parsed = pages.select("*", decode_once(F.from_json(
+        F.col("body"), WEEKLY_BODY, {"columnNameOfCorruptRecord": CORRUPT})).alias(j))
     result = F.col(f"{j}.boxOfficeResult")
     reason = (F.when(F.col("http_status") != 200, F.lit("http_status"))
               .when(~_valid_json(j), F.lit("parse"))

@@ -99,3 +99,18 @@ def test_merge_adds_known_keys_and_passes_others(spark):
             k.show_range, k.first_week, k.last_week) == (
         "1", D("2024-01-03"), 140, 140, 1400, 14, "20240108~20240114", None, D("2024-01-08"))
     assert got["Old only"].audience == 5 and got["New only"].audience == 7
+
+
+def test_union_tagged_keeps_rows_identical_but_for_label(spark):
+    ddl = "sales bigint, screens bigint"
+    q1 = spark.createDataFrame([(10, 1), (10, 1)], ddl)
+    q2 = spark.createDataFrame([(10, 1)], ddl)
+    out = relational.union_tagged({"1분기": q1, "2분기": q2}).collect()
+    assert sorted((r.label, r.sales) for r in out) == [("1분기", 10), ("1분기", 10), ("2분기", 10)]
+
+
+def test_positional_join_keeps_one_sided_positions(spark):
+    left = spark.createDataFrame([("A", 1, 10), ("A", 2, 20)], "g string, rank int, sales bigint")
+    right = spark.createDataFrame([("A", 1, 5)], "g string, rank int, screens bigint")
+    out = sorted(tuple(r) for r in relational.positional_join(left, right, ["g"]).collect())
+    assert out == [("A", 1, 10, 5), ("A", 2, 20, None)]

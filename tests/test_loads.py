@@ -87,3 +87,18 @@ def test_detail_stream_equals_batch(spark, small_folder, scratch):
     got = spark.read.parquet(snapshots.latest_snapshot(spark, s.dimension)) \
         .select(*detail_pages.DIMENSION_COLUMNS)
     _same(got, detail_pages.movie_dimension(details))
+
+
+def test_stream_restarts_from_checkpoint(spark, small_folder, scratch):
+    pages = tables.weekly_pages(spark, small_folder)
+    stored = tables.weekly_facts(spark, small_folder)
+    landing = f"{scratch}/landing"
+    pages.filter("request_date >= DATE'2024-08-01'").write.parquet(f"{landing}/late")
+    root = f"{scratch}/stream"
+    streams.run_page_stream(spark, f"{landing}/*", stored, root)
+    pages.filter("request_date < DATE'2024-08-01'").write.parquet(f"{landing}/early")
+    s = streams.run_page_stream(spark, f"{landing}/*", stored, root)
+    expected = inputs.totals_from(stored, inputs.PageBatch(pages).rows).select(*TOTALS_COLUMNS)
+    _same(spark.read.parquet(s.totals).select(*TOTALS_COLUMNS), expected)
+    rejects = inputs.PageBatch(pages).rejects()
+    _same(spark.read.parquet(s.quarantine).select(*rejects.columns), rejects)
