@@ -186,30 +186,35 @@ def genre_counts(spark: SparkSession, folder: str) -> DataFrame:
                                inputs.movie_dimension(spark, folder))
 
 
-def _genre_names(spark: SparkSession, folder: str) -> list[str]:
-    # The genre vocabulary is small and bounded (Spark caps pivots at
-    # spark.sql.pivotMaxValues); fixing it up front keeps the schema stable.
-    names = (genres.explode_genres(inputs.movie_dimension(spark, folder))
-             .filter(F.col("genre").isNotNull()).select("genre").distinct())
+def _genre_names(spark: SparkSession, counts: DataFrame) -> list[str]:
+    """The genres that occur in the counts, sorted: the pivot's columns.
+
+    The vocabulary is small and bounded (Spark caps pivots at
+    spark.sql.pivotMaxValues); fixing it up front keeps the schema stable
+    and lets the pivot run as one aggregate.
+    """
     cap = int(spark.conf.get("spark.sql.pivotMaxValues", "10000"))
-    rows = names.orderBy("genre").limit(cap + 1).collect()
+    rows = counts.select("genre").distinct().orderBy("genre").limit(cap + 1).collect()
     if len(rows) > cap:
         raise ValueError(f"more than {cap} distinct genres; raise spark.sql.pivotMaxValues")
     return [r.genre for r in rows]
 
 
+def _genre_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return genres.genre_counts(inputs.period_totals(spark, folder),
+                               inputs.movie_dimension(spark, folder))
+
+
 def genre_pivot(spark: SparkSession, folder: str) -> DataFrame:
     """Genre counts as one row per area and quarter with one column per genre."""
-    counts = genres.genre_counts(inputs.period_totals(spark, folder),
-                                 inputs.movie_dimension(spark, folder))
-    return genres.genre_pivot(counts, _genre_names(spark, folder))
+    counts = _genre_counts(spark, folder)
+    return genres.genre_pivot(counts, _genre_names(spark, counts))
 
 
 def genre_report(spark: SparkSession, folder: str) -> DataFrame:
     """The genre chart as data: per area and quarter, its label and a column per genre."""
-    counts = genres.genre_counts(inputs.period_totals(spark, folder),
-                                 inputs.movie_dimension(spark, folder))
-    return genres.genre_report(counts, _genre_names(spark, folder))
+    counts = _genre_counts(spark, folder)
+    return genres.genre_report(counts, _genre_names(spark, counts))
 
 
 def codes_without_detail(spark: SparkSession, folder: str) -> DataFrame:
