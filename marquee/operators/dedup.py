@@ -12,65 +12,62 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.schemas import AREA_PERIOD_TITLE, FACT_COLUMNS, FACT_KEY
+from marquee.schemas import FACT_COLUMNS, FACT_KEY
 
 
-def cluster(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Hash-partition by ``cols`` so that every later window or aggregate whose
-    keys include them runs without another shuffle."""
-    return df.repartition(*cols)
+Order = Sequence[tuple[str, bool]]
 
 
-def first_per_key(df: DataFrame, key: Sequence[str], order: Sequence[Column],
-                  cluster_by: Sequence[str] | None = None) -> DataFrame:
-    """Keep one row per ``key``: the first under ``order``.
+def first_per_key(df: DataFrame, key: Sequence[str], order: Order) -> DataFrame:
+    """Keep one row per ``key``: the first under ``order``, a list of
+    (column, nulls_last) pairs, all ascending.
 
-    With ``cluster_by`` (a subset of ``key``) the rows are hash-partitioned by
-    it first; the window is then satisfied by that partitioning, and so is a
-    following aggregate on ``cluster_by``, giving one shuffle for both.
-    Group sizes are bounded by the replays of one week, so the window never
-    holds a large group in one task.
+    Written as ``min`` over a struct whose leading fields are the ordering,
+    which is an ordinary aggregate: every map task first reduces its own
+    rows to one per key, so any number of copies of one row (or of one key)
+    collapses before the shuffle and no task ever holds a hot group.
     """
-    if cluster_by:
-        df = cluster(df, cluster_by)
-    w = Window.partitionBy(*key).orderBy(*order)
-    return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
+    payload = [c for c in df.columns if c not in key]
+    fields = []
+    for i, (c, nulls_last) in enumerate(order):
+        if nulls_last:
+            fields.append(F.col(c).isNull().alias(f"_o{i}n"))
+        fields.append(F.col(c).alias(f"_o{i}"))
+    first = F.min(F.struct(*fields, *[F.col(c) for c in payload])).alias("_first")
+    return df.groupBy(*key).agg(first).select(*key, *[F.col(f"_first.{c}").alias(c)
+                                                      for c in payload])
 
 
-def tie_breaks() -> list[Column]:
-    """Remaining columns, so that rows equal on the precedence still pick one winner
-    whatever their order: a known release date or lifetime figure first."""
-    return [F.col("open_date").asc_nulls_last(), F.col("audience_cum").asc_nulls_last(),
-            F.col("movie_code").asc(), F.col("audience").asc(), F.col("sales").asc(),
-            F.col("screens").asc(), F.col("show_range").asc()]
+# Remaining columns, so that rows equal on the precedence still pick one
+# winner whatever their order: a known release date or lifetime figure first.
+TIE_BREAKS = [("open_date", True), ("audience_cum", True), ("movie_code", False),
+              ("audience", False), ("sales", False), ("screens", False), ("show_range", False)]
 
+# Precedence of stored fact rows: request date, list position, load time.
+FACT_ORDER = [("request_date", True), ("pos", True), ("loaded_at", True), *TIE_BREAKS]
 
-def fact_order() -> list[Column]:
-    """Precedence of stored fact rows: request date, list position, load time."""
-    return [F.col("request_date").asc(), F.col("pos").asc(), F.col("loaded_at").asc(),
-            *tie_breaks()]
+# Precedence over stored and page rows: date, position, stored first, then time.
+COMBINED_ORDER = [("request_date", True), ("pos", True), ("_src", True), ("_ts", True),
+                  *TIE_BREAKS]
 
 
-def drop_replayed_weeks(facts: DataFrame, key: str = "title",
-                        cluster_by: Sequence[str] | None = None,
-                        keep: Sequence[str] = ()) -> DataFrame:
+def fact_key(key: str = "title") -> list[str]:
+    return [c if c != "title" else key for c in FACT_KEY]
+
+
+def drop_replayed_weeks(facts: DataFrame, key: str = "title", keep: Sequence[str] = ()
+                        ) -> DataFrame:
     """One fact row per (area, year, quarter, week, ``key``); see the module notes.
 
     ``key`` is ``title`` (exact comparison) or ``movie_code``.  ``keep`` names
     extra input columns to carry through (``loaded_at`` for compaction).
     """
-    fact_key = [c if c != "title" else key for c in FACT_KEY]
     out_cols = list(FACT_COLUMNS) + [c for c in keep if c not in FACT_COLUMNS]
-    return first_per_key(facts, fact_key, fact_order(), cluster_by).select(*out_cols)
-
-
-def dedup_for_rollup(facts: DataFrame, key: str = "title") -> DataFrame:
-    """De-duplicated facts clustered by (area, year, quarter, ``key``) for a rollup."""
-    cluster_by = [c if c != "title" else key for c in AREA_PERIOD_TITLE]
-    return drop_replayed_weeks(facts, key, cluster_by=cluster_by)
+    cols = list(dict.fromkeys(out_cols + ["loaded_at"]))
+    return first_per_key(facts.select(*cols), fact_key(key), FACT_ORDER).select(*out_cols)
 
 
 def combined_fact_rows(stored: DataFrame, page_rows: DataFrame) -> DataFrame:
@@ -85,35 +82,26 @@ def combined_fact_rows(stored: DataFrame, page_rows: DataFrame) -> DataFrame:
     return s.unionByName(p)
 
 
-def combined_order() -> list[Column]:
-    """Precedence over stored and page rows: date, position, stored first, then time."""
-    return [F.col("request_date").asc(), F.col("pos").asc(), F.col("_src").asc(),
-            F.col("_ts").asc(), *tie_breaks()]
-
-
 def dedup_combined(rows: DataFrame, key: str = "title") -> DataFrame:
-    """De-duplicate the output of :func:`combined_fact_rows`, clustered for a rollup."""
-    fact_key = [c if c != "title" else key for c in FACT_KEY]
-    cluster_by = [c if c != "title" else key for c in AREA_PERIOD_TITLE]
-    return first_per_key(rows, fact_key, combined_order(), cluster_by).select(*FACT_COLUMNS)
+    """De-duplicate the output of :func:`combined_fact_rows`."""
+    return first_per_key(rows, fact_key(key), COMBINED_ORDER).select(*FACT_COLUMNS)
 
 
 def replay_audit(facts: DataFrame) -> DataFrame:
     """Rows in, rows kept and dropped, and replayed weeks per area and quarter.
 
-    Rows are clustered by (area, year, quarter, week) once; the de-duplication
-    window and the per-week aggregate both run on that partitioning.
+    Each fact key keeps exactly one row, so rows kept is the number of
+    distinct keys.  Everything is counted with aggregates that combine
+    map-side, so copies of one row never gather in one task.
     """
-    week = ["area_code", "year", "quarter", "week_start"]
-    w = Window.partitionBy(*FACT_KEY).orderBy(*fact_order())
-    flagged = (cluster(facts, week)
-               .withColumn("_kept", (F.row_number().over(w) == 1).cast("long")))
-    per_week = (flagged.groupBy(*week)
-                .agg(F.count(F.lit(1)).alias("rows_in"), F.sum("_kept").alias("rows_kept"),
-                     F.countDistinct("request_date").alias("_dates")))
-    return (per_week.groupBy("area_code", "year", "quarter")
-            .agg(F.sum("rows_in").alias("rows_in"), F.sum("rows_kept").alias("rows_kept"),
-                 F.count_if(F.col("_dates") >= 2).alias("replayed_weeks"))
-            .select("area_code", "year", "quarter", "rows_in", "rows_kept",
+    period = ["area_code", "year", "quarter"]
+    per_key = facts.groupBy(*FACT_KEY).agg(F.count(F.lit(1)).alias("_n"))
+    kept = (per_key.groupBy(*period)
+            .agg(F.sum("_n").alias("rows_in"), F.count(F.lit(1)).alias("rows_kept")))
+    replayed = (facts.select(*period, "week_start", "request_date").distinct()
+                .groupBy(*period, "week_start").agg(F.count(F.lit(1)).alias("_dates"))
+                .groupBy(*period).agg(F.count_if(F.col("_dates") >= 2).alias("replayed_weeks")))
+    return (kept.join(replayed, period, "left")
+            .select(*period, "rows_in", "rows_kept",
                     (F.col("rows_in") - F.col("rows_kept")).alias("rows_dropped"),
-                    "replayed_weeks"))
+                    F.coalesce("replayed_weeks", F.lit(0)).cast("bigint").alias("replayed_weeks")))

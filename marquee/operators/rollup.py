@@ -74,10 +74,10 @@ def legacy_clean(totals: DataFrame) -> DataFrame:
     cumulative audience and week range come from the latest week range (ties:
     larger cumulative audience); code and release date from the smallest code
     (ties: earlier release date, null last).  ``n_source`` counts the distinct
-    rows combined.  Rows are clustered by key once, so the distinct and the
-    aggregate share one shuffle.
+    rows combined.  The distinct is an aggregate combined map-side, so copies
+    of a row collapse on each task before any shuffle.
     """
-    distinct = totals.repartition(*AREA_PERIOD_TITLE).distinct()
+    distinct = totals.distinct()
     return (distinct.groupBy(*AREA_PERIOD_TITLE)
             .agg(F.sum("audience").alias("audience"), F.sum("sales").alias("sales"),
                  F.sum("screens").alias("screens"),

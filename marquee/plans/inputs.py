@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marquee.operators import dedup, ranking, rollup
 from marquee.schemas import AREA_PERIOD_TITLE, FACT_COLUMNS, FACT_KEY
@@ -31,8 +30,7 @@ def new_fact_rows(batch_rows: DataFrame, stored: DataFrame) -> DataFrame:
     anti-join; the period columns in the key let a partitioned fact table
     prune partitions.
     """
-    best = dedup.first_per_key(batch_rows, FACT_KEY,
-                               [F.col("request_date").asc(), F.col("pos").asc()])
+    best = dedup.first_per_key(batch_rows, FACT_KEY, [("request_date", True), ("pos", True)])
     return best.join(stored.select(*FACT_KEY), FACT_KEY, "left_anti").select(*FACT_COLUMNS)
 
 

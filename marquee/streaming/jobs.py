@@ -57,6 +57,8 @@ class PageStream:
         self.checkpoint = f"{root}/_checkpoint"
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         parsed = (parse_pages(batch)
                   .withColumn("year", F.year("request_date"))
                   .withColumn("quarter", F.quarter("request_date"))
@@ -65,15 +67,19 @@ class PageStream:
         snapshots.overwrite_partitions(parsed, self.landed, ["year", "quarter", "batch_id"])
 
         landed = self.spark.read.parquet(self.landed)
-        this_batch = landed.filter(F.col("batch_id") == int(batch_id))
-        periods = this_batch.select(*PERIOD).distinct()
-        pages = landed.join(periods, PERIOD, "left_semi").select(*LANDED_COLUMNS)
+        # The batch touches a few quarters at most; as a literal predicate they
+        # prune the landed and stored tables to those partitions.
+        touched = [(r.year, r.quarter) for r in
+                   landed.filter(F.col("batch_id") == int(batch_id))
+                   .select(*PERIOD).distinct().collect()]
+        in_periods = tables.periods_filter(touched)
+        pages = landed.filter(in_periods).select(*LANDED_COLUMNS)
 
         usable = usable_pages(pages)
         chosen = choose_retries(usable)
         entries = with_entry_reason(flatten(chosen))
         rows = typed(entries)
-        stored = self.stored.join(periods, PERIOD, "left_semi")
+        stored = self.stored.filter(in_periods)
 
         rejects = page_rejects(pages).unionByName(entry_rejects(entries))
         snapshots.overwrite_partitions(
@@ -83,7 +89,7 @@ class PageStream:
         totals = inputs.totals_from(stored, rows).select(*TOTALS_COLUMNS)
         snapshots.overwrite_partitions(totals, self.totals, PERIOD)
 
-        fresh = self.spark.read.parquet(self.totals).join(periods, PERIOD, "left_semi")
+        fresh = self.spark.read.parquet(self.totals).filter(in_periods)
         snapshots.overwrite_partitions(ranking.quarter_ranking(fresh).select(*RANKING_COLUMNS),
                                        self.ranking, PERIOD)
 
@@ -91,7 +97,7 @@ class PageStream:
         """Build totals and ranking of every stored period once, before any page lands."""
         if snapshots.exists(self.spark, self.totals):
             return
-        totals = rollup.rollup_totals(dedup.dedup_for_rollup(self.stored)).select(*TOTALS_COLUMNS)
+        totals = rollup.rollup_totals(dedup.drop_replayed_weeks(self.stored)).select(*TOTALS_COLUMNS)
         snapshots.overwrite_partitions(totals, self.totals, PERIOD)
         written = self.spark.read.parquet(self.totals)
         snapshots.overwrite_partitions(ranking.quarter_ranking(written).select(*RANKING_COLUMNS),
@@ -169,9 +175,10 @@ class DetailStream:
         self.checkpoint = f"{root}/_checkpoint"
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        parsed = batch.withColumn("batch_id", F.lit(int(batch_id)))
+        if batch.isEmpty():
+            return
         snapshots.overwrite_partitions(
-            detail_src.rejects(parsed).withColumn("batch_id", F.lit(int(batch_id))),
+            detail_src.rejects(batch).withColumn("batch_id", F.lit(int(batch_id))),
             self.quarantine, ["batch_id"])
         current = snapshots.latest_snapshot(self.spark, self.dimension)
         records = detail_src.usable_records(batch)

@@ -16,7 +16,7 @@ D = dt.date.fromisoformat
 
 @pytest.fixture(scope="module")
 def totals(spark):
-    return rollup.rollup_totals(dedup.dedup_for_rollup(golden_facts(spark))).cache()
+    return rollup.rollup_totals(dedup.drop_replayed_weeks(golden_facts(spark))).cache()
 
 
 def test_totals(totals):
@@ -82,7 +82,7 @@ def test_fit(totals):
 
 def test_movie_code_key_splits_shared_titles(spark):
     facts = golden_facts(spark)
-    by_code = rollup.rollup_totals(dedup.dedup_for_rollup(facts, "movie_code"), "movie_code")
+    by_code = rollup.rollup_totals(dedup.drop_replayed_weeks(facts, "movie_code"), "movie_code")
     q1 = {r.movie_code: r.audience for r in by_code.filter("quarter = 1").collect()}
     assert q1["102"] == 400 and q1["199"] == 300
 
@@ -93,3 +93,13 @@ def test_replays_count_once(spark):
     assert kept.count() == 12
     twice = dedup.drop_replayed_weeks(facts.unionByName(facts))
     assert sorted(twice.collect()) == sorted(kept.collect())
+
+
+def test_many_copies_of_one_row_collapse(spark):
+    rows = golden_facts(spark)
+    hot = rows.limit(1)
+    for _ in range(6):
+        hot = hot.unionByName(hot)
+    facts = rows.unionByName(hot.repartition(8))
+    assert sorted(dedup.drop_replayed_weeks(facts).collect()) == \
+        sorted(dedup.drop_replayed_weeks(rows).collect())

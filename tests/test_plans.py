@@ -42,12 +42,15 @@ def test_period_filter_reaches_scan(spark, small_folder):
     assert "PushedFilters" in text and "EqualTo(year,2020)" in text
 
 
-def test_dedup_and_rollup_share_one_shuffle(spark, small_folder):
+def test_dedup_combines_copies_before_the_shuffle(spark, small_folder):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
         from marquee.operators import dedup, rollup
         facts = tables.weekly_facts(spark, small_folder)
-        text = plan_text(rollup.rollup_totals(dedup.dedup_for_rollup(facts)))
+        plan = rollup.rollup_totals(dedup.drop_replayed_weeks(facts))._jdf.queryExecution() \
+            .executedPlan().toString()
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
-    assert text.count("Exchange hashpartitioning") == 1
+    first_exchange = plan.rfind("Exchange hashpartitioning")
+    assert "partial_min" in plan[first_exchange:]
+    assert "Window" not in plan
