@@ -73,7 +73,9 @@ class PageStream:
                    landed.filter(F.col("batch_id") == int(batch_id))
                    .select(*PERIOD).distinct().collect()]
         in_periods = tables.periods_filter(touched)
-        pages = landed.filter(in_periods).select(*LANDED_COLUMNS)
+        # A page landed by two batches (a rerun) counts once.
+        pages = dedup.first_per_key(landed.filter(in_periods).select(*LANDED_COLUMNS, "batch_id"),
+                                    ["page_id"], [("batch_id", True)]).select(*LANDED_COLUMNS)
 
         usable = usable_pages(pages)
         chosen = choose_retries(usable)
@@ -93,6 +95,18 @@ class PageStream:
         snapshots.overwrite_partitions(ranking.quarter_ranking(fresh).select(*RANKING_COLUMNS),
                                        self.ranking, PERIOD)
 
+    def next_batch_id(self) -> int:
+        """One more than the largest batch id landed so far (0 for a new table)."""
+        if not snapshots.exists(self.spark, self.landed):
+            return 0
+        row = self.spark.read.parquet(self.landed).agg(F.max("batch_id")).first()
+        return 0 if row[0] is None else int(row[0]) + 1
+
+    def load(self, pages: DataFrame) -> None:
+        """Apply one batch of pages outside a stream, exactly as a micro-batch would."""
+        self.bootstrap()
+        self.process(pages, self.next_batch_id())
+
     def bootstrap(self) -> None:
         """Build totals and ranking of every stored period once, before any page lands."""
         if snapshots.exists(self.spark, self.totals):

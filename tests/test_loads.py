@@ -37,6 +37,17 @@ def test_period_totals_rerun_and_split_batches(spark, small_folder, scratch):
     _same(again, expected)
 
 
+@pytest.mark.parametrize("order", [(0, 1, 2), (2, 1, 0), (1, 2, 0, 1)])
+def test_period_totals_in_batches_any_order(spark, small_folder, scratch, order):
+    pages = tables.weekly_pages(spark, small_folder)
+    stored = tables.weekly_facts(spark, small_folder)
+    parts = [pages.filter(F.month("request_date") % 3 == i) for i in range(3)]
+    for i in order:
+        result = loads.load_period_totals_into(spark, parts[i], stored, scratch)
+    expected = inputs.totals_from(stored, inputs.PageBatch(pages).rows).select(*TOTALS_COLUMNS)
+    _same(result, expected)
+
+
 def test_merge_touches_only_batch_periods(spark, small_folder, scratch):
     legacy = tables.quarter_totals(spark, small_folder)
     batch = inputs.period_totals(spark, small_folder)
