@@ -33,6 +33,41 @@ def rank_rows(df: DataFrame, by: Sequence[str] = AREA_PERIOD,
     return df.withColumn("rank", F.row_number().over(w))
 
 
+def number_rows(df: DataFrame, by: Sequence[str] = AREA_PERIOD,
+                order: Sequence[Column] | None = None, slices: int | None = None) -> DataFrame:
+    """Add ``rank`` 1, 2, 3 ... within each ``by`` group, spreading large groups over many tasks.
+
+    A window numbers each group inside one task, so a group holding a large
+    share of the rows would be sorted and numbered by a single task.  Here
+    rows are range-partitioned on (group, order) instead: a large group falls
+    into many consecutive slices, each task numbers its slice, and the slice
+    sizes (one row per slice and group) give each slice its starting offset.
+
+    The slice of every row is checkpointed to ``spark.checkpoint.dir`` before
+    it is used twice, so the numbering and the slice sizes read the same
+    assignment even when tasks are retried or an executor is lost.
+    """
+    order = list(order or base_order())
+    spark = df.sparkSession
+    n = int(slices or spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (df.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in by], *order)
+              .withColumn("_slice", F.spark_partition_id())
+              .checkpoint())
+    local = ranged.withColumn(
+        "_local", F.row_number().over(Window.partitionBy("_slice", *by).orderBy(*order)))
+    before = (Window.partitionBy(*by).orderBy("_slice")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = (ranged.groupBy("_slice", *by).agg(F.count(F.lit(1)).alias("_size"))
+               .select("_slice", *[F.col(c).alias(f"_by_{c}") for c in by],
+                       F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset")))
+    cond = [F.col("_slice") == F.col("_off_slice")] + [
+        F.col(c).eqNullSafe(F.col(f"_by_{c}")) for c in by]
+    offsets = offsets.withColumnRenamed("_slice", "_off_slice")
+    numbered = local.join(offsets, cond, "inner")
+    return (numbered.withColumn("rank", (F.col("_offset") + F.col("_local")).cast("int"))
+            .drop("_slice", "_off_slice", "_local", "_offset", *[f"_by_{c}" for c in by]))
+
+
 def top_per_period(df: DataFrame, k: int | None = 10, by: Sequence[str] = AREA_PERIOD,
                    order: Sequence[Column] | None = None) -> DataFrame:
     """The first ``k`` ranked rows of each group; groups with fewer rows keep them all."""

@@ -59,9 +59,15 @@ def area_share(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rank_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Every distinct legacy total row numbered within its area and quarter."""
-    rows = tables.quarter_totals(spark, folder).distinct()
-    return (ranking.rank_rows(rows, order=ranking.rank_order("movie_code"))
+    """Every distinct legacy total row numbered within its area and quarter.
+
+    All rows are numbered, so no partial limit can shrink a period before
+    the shuffle; the numbering is split over range slices so that one large
+    area and quarter is not numbered by a single task.
+    """
+    rows = (tables.quarter_totals(spark, folder).distinct()
+            .select("area_code", "year", "quarter", "title", "movie_code", "open_date", "audience"))
+    return (ranking.number_rows(rows, order=ranking.rank_order("movie_code"))
             .select("area_code", "year", "quarter", "rank", "title", "movie_code",
                     "open_date", "audience"))
 
