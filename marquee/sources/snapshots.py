@@ -31,6 +31,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def has_partitions(spark: SparkSession, path: str) -> bool:
+    """Whether a partitioned table folder holds at least one partition."""
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p)) and any(s.isDirectory() and "=" in s.getPath().getName()
+                                      for s in fs.listStatus(p))
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path.rstrip('/')}/{SUCCESS}")
 

@@ -22,6 +22,7 @@ dimension is republished as a new snapshot after each batch.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,39 +58,57 @@ class PageStream:
         self.checkpoint = f"{root}/_checkpoint"
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
+        touched = self.land(batch, batch_id)
+        if not touched:
             return
+        # The periods this batch touches are rebuilt right after, so a first
+        # batch only needs the other stored periods built up front.
+        self.bootstrap(skip=touched)
+        self.rebuild(touched)
+
+    def land(self, batch: DataFrame, batch_id: int) -> list[tuple[int, int]]:
+        """Parse and land the batch's pages; return the (year, quarter) pairs it touches."""
+        if batch.isEmpty():
+            return []
         parsed = (parse_pages(batch)
                   .withColumn("year", F.year("request_date"))
                   .withColumn("quarter", F.quarter("request_date"))
                   .withColumn("batch_id", F.lit(int(batch_id)))
                   .select(*LANDED_COLUMNS, "year", "quarter", "batch_id"))
         snapshots.overwrite_partitions(parsed, self.landed, ["year", "quarter", "batch_id"])
+        return [(r.year, r.quarter) for r in
+                self.spark.read.parquet(self.landed)
+                .filter(F.col("batch_id") == int(batch_id))
+                .select(*PERIOD).distinct().collect()]
 
-        landed = self.spark.read.parquet(self.landed)
+    def rebuild(self, touched: list[tuple[int, int]]) -> None:
+        """Recompute facts, rejects, totals and ranking of the touched periods."""
         # The batch touches a few quarters at most; as a literal predicate they
         # prune the landed and stored tables to those partitions.
-        touched = [(r.year, r.quarter) for r in
-                   landed.filter(F.col("batch_id") == int(batch_id))
-                   .select(*PERIOD).distinct().collect()]
         in_periods = tables.periods_filter(touched)
+        landed = self.spark.read.parquet(self.landed)
         # A page landed by two batches (a rerun) counts once.
         pages = dedup.first_per_key(landed.filter(in_periods).select(*LANDED_COLUMNS, "batch_id"),
                                     ["page_id"], [("batch_id", True)]).select(*LANDED_COLUMNS)
 
         usable = usable_pages(pages)
         chosen = choose_retries(usable)
-        entries = with_entry_reason(flatten(chosen))
-        rows = typed(entries)
-        stored = self.stored.filter(in_periods)
-
-        rejects = page_rejects(pages).unionByName(entry_rejects(entries))
-        snapshots.overwrite_partitions(
-            rejects.withColumn("year", F.year("request_date"))
-            .withColumn("quarter", F.quarter("request_date")), self.quarantine, PERIOD)
-        snapshots.overwrite_partitions(inputs.new_fact_rows(rows, stored), self.facts, PERIOD)
-        totals = inputs.totals_from(stored, rows).select(*TOTALS_COLUMNS)
-        snapshots.overwrite_partitions(totals, self.totals, PERIOD)
+        # Rejects, new facts and totals all read the flattened entries; keeping
+        # them for the three writes parses and flattens the pages once.
+        entries = with_entry_reason(flatten(chosen)).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            rows = typed(entries)
+            stored = self.stored.filter(in_periods)
+
+            rejects = page_rejects(pages).unionByName(entry_rejects(entries))
+            snapshots.overwrite_partitions(
+                rejects.withColumn("year", F.year("request_date"))
+                .withColumn("quarter", F.quarter("request_date")), self.quarantine, PERIOD)
+            snapshots.overwrite_partitions(inputs.new_fact_rows(rows, stored), self.facts, PERIOD)
+            totals = inputs.totals_from(stored, rows).select(*TOTALS_COLUMNS)
+            snapshots.overwrite_partitions(totals, self.totals, PERIOD)
+        finally:
+            entries.unpersist()
 
         fresh = self.spark.read.parquet(self.totals).filter(in_periods)
         snapshots.overwrite_partitions(ranking.quarter_ranking(fresh).select(*RANKING_COLUMNS),
@@ -104,22 +123,36 @@ class PageStream:
 
     def load(self, pages: DataFrame) -> None:
         """Apply one batch of pages outside a stream, exactly as a micro-batch would."""
-        self.bootstrap()
         self.process(pages, self.next_batch_id())
+        self.bootstrap()
 
-    def bootstrap(self) -> None:
-        """Build totals and ranking of every stored period once, before any page lands."""
-        if snapshots.exists(self.spark, self.totals):
+    def bootstrap(self, skip: list[tuple[int, int]] = ()) -> None:
+        """Build totals and ranking of the stored periods once, before the first batch.
+
+        ``skip`` names periods the caller rebuilds itself straight after.
+        Nothing happens once the ranking, the last table written by this
+        step and by every rebuild, exists; a stop before it redoes the step,
+        which only replaces the partitions it writes.
+        """
+        if snapshots.exists(self.spark, self.ranking):
             return
-        totals = rollup.rollup_totals(dedup.drop_replayed_weeks(self.stored)).select(*TOTALS_COLUMNS)
+        stored = self.stored.filter(~tables.periods_filter(skip)) if skip else self.stored
+        totals = rollup.rollup_totals(dedup.drop_replayed_weeks(stored)).select(*TOTALS_COLUMNS)
         snapshots.overwrite_partitions(totals, self.totals, PERIOD)
+        if not snapshots.has_partitions(self.spark, self.totals):
+            return
         written = self.spark.read.parquet(self.totals)
+        if skip:
+            written = written.filter(~tables.periods_filter(skip))
         snapshots.overwrite_partitions(ranking.quarter_ranking(written).select(*RANKING_COLUMNS),
                                        self.ranking, PERIOD)
 
     def run(self, source: str, max_files_per_trigger: int | None = None) -> None:
-        """Process every page file under ``source`` and stop (restartable from the checkpoint)."""
-        self.bootstrap()
+        """Process every page file under ``source`` and stop (restartable from the checkpoint).
+
+        The first batch builds the stored periods it does not touch; a run
+        that receives no page builds them all at the end.
+        """
         reader = self.spark.readStream.schema(WEEKLY_PAGES)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
@@ -129,6 +162,7 @@ class PageStream:
                  .trigger(availableNow=True)
                  .start())
         query.awaitTermination()
+        self.bootstrap()
 
 
 def run_page_stream(spark: SparkSession, source: str, stored_facts: DataFrame, root: str,
