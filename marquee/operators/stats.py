@@ -178,4 +178,9 @@ def confidence_band(points: DataFrame, by: Sequence[str] = AREA_PERIOD, x: str =
             out.insert(i, c, key[i])
         return out
 
-    return pts.groupBy(*by).applyInPandas(per_group, schema)
+    # Resampling costs far more than its small input suggests, so adaptive
+    # execution would coalesce the groups into a few tasks; a fixed count of
+    # hash partitions on the group key keeps them spread over the cluster and
+    # is the clustering the grouped function needs, so it adds no shuffle.
+    spread = pts.repartition(int(points.sparkSession.conf.get("spark.sql.shuffle.partitions")), *by)
+    return spread.groupBy(*by).applyInPandas(per_group, schema)
