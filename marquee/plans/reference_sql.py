@@ -639,6 +639,7 @@ FROM per_area
 STREAM_PERIOD_TOTALS = LOAD_PERIOD_TOTALS
 STREAM_QUARTER_RANKING = QUARTER_RANKING
 STREAM_PAYLOAD_QUARANTINE = PAYLOAD_QUARANTINE
+STREAM_GENRE_COUNTS = GENRE_COUNTS
 
 
 def reference_sql() -> dict[str, str]:
@@ -660,6 +661,7 @@ def reference_sql() -> dict[str, str]:
              "audience_correlations", "load_movie_detail", "stream_movie_detail",
              "detail_quarantine", "detail_json_source", "explode_genres", "genre_lookup",
              "genre_counts", "codes_without_detail", "stream_period_totals",
-             "stream_quarter_ranking", "stream_payload_quarantine", "area_share"]
+             "stream_quarter_ranking", "stream_payload_quarantine", "stream_genre_counts",
+             "area_share"]
     g = globals()
     return {name: g[name.upper()] for name in names}

@@ -26,7 +26,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.operators import dedup, ranking, rollup
+from marquee.operators import dedup, genres, ranking, rollup
 from marquee.plans import inputs
 from marquee.schemas import (DETAIL_PAGES, FACT_COLUMNS, PERIOD, TOTALS_COLUMNS,
                              WEEKLY_PAGES)
@@ -263,3 +263,24 @@ def stream_movie_detail(spark: SparkSession, folder: str) -> DataFrame:
         return spark.createDataFrame([], "movie_code string, title string, open_date date, "
                                          "genres array<string>, fetch_id bigint")
     return spark.read.parquet(latest).select(*detail_src.DIMENSION_COLUMNS)
+
+
+def stream_genre_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Genre counts per area and quarter over the totals and dimension the streams keep.
+
+    Both streams run into one folder; the counts are then taken from the
+    totals table and the newest dimension snapshot, so they reflect every
+    page and detail response landed so far.  A detail response can change
+    the genres of codes in any period, so the counts are derived from the
+    two maintained tables on read rather than kept per touched period.
+    """
+    root = fresh_dir(spark, "stream-genres")
+    pages = run_page_stream(spark, tables.stream_path(folder, "weekly_pages"),
+                            tables.weekly_facts(spark, folder), f"{root}/pages")
+    details = run_detail_stream(spark, tables.stream_path(folder, "detail_pages"),
+                                f"{root}/details")
+    latest = snapshots.latest_snapshot(spark, details.dimension)
+    dimension = (spark.read.parquet(latest) if latest is not None else
+                 spark.createDataFrame([], "movie_code string, genres array<string>"))
+    totals = spark.read.parquet(pages.totals).select(*TOTALS_COLUMNS)
+    return genres.genre_counts(totals, dimension.select("movie_code", "genres"))
