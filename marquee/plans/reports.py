@@ -207,8 +207,11 @@ def _genre_names(spark: SparkSession, counts: DataFrame) -> list[str]:
 
 
 def _genre_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Genre counts checkpointed once: the pivot reads them twice, for its
+    columns and for its cells, and they hold one row per area, quarter and
+    genre, so they are far cheaper to store than to recompute."""
     return genres.genre_counts(inputs.period_totals(spark, folder),
-                               inputs.movie_dimension(spark, folder))
+                               inputs.movie_dimension(spark, folder)).checkpoint()
 
 
 def genre_pivot(spark: SparkSession, folder: str) -> DataFrame:
