@@ -25,7 +25,7 @@ def new_file(folder: str, suffix: str) -> str:
 
 def open_output(uri: str):
     store, path = fs.FileSystem.from_uri(uri)
-    return store.open_output_stream(path)
+    return store.open_output_stream(path, compression=None)
 
 
 def open_input(uri: str):
