@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.files import new_file, open_input, open_output, shared_folder
-from marquee.llm.inputs import saved
+from marquee.llm.inputs import saved, shuffle_width
 
 FRAME = 1 << 20
 LEAST_SHARED = 100
@@ -160,7 +160,9 @@ def read_archives(places: DataFrame) -> DataFrame:
     the payload that the record itself stores.  Fails if a stored payload does
     not have its digest.
     """
-    spots = places.groupBy("file", "frame").agg(F.sort_array(F.collect_list("offset")).alias("offsets"))
+    # a fixed width, since a small list of places leads to large frames
+    spread = places.repartition(shuffle_width(places.sparkSession), "file", "frame")
+    spots = spread.groupBy("file", "frame").agg(F.sort_array(F.collect_list("offset")).alias("offsets"))
 
     def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
