@@ -8,6 +8,7 @@ from marquee.llm.archives import read_archives, write_archives
 from marquee.llm.chunked_bpe import decode_ids, encode_documents, id_digests
 from marquee.llm.curriculum import mix_sources
 from marquee.llm.inputs import read_table, tokenizer_file
+from marquee.llm.quality import labelled_sample, score_quality, train
 from marquee.llm.token_files import read_token_files, write_token_files
 
 
@@ -35,3 +36,10 @@ def web_archives(spark: SparkSession, folder: str) -> DataFrame:
     """Archive all pages as WARC records and list every record as read back."""
     pages = read_table(spark, folder, "pages", ["page_id", "url", "html"])
     return read_archives(write_archives(pages)).drop("payload")
+
+
+def text_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality scores of all documents by a classifier trained on labelled ones."""
+    docs = read_table(spark, folder, "documents", ["doc_id", "text"])
+    labels = read_table(spark, folder, "labels", ["doc_id", "quality"])
+    return score_quality(docs, train(labelled_sample(docs, labels)))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,7 +21,7 @@ from marquee.llm.packing import PackedReader, PackedWriter
 # the characters that Unicode calls white space
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 SEGMENT = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
-REMEMBERED = 300_000
+REMEMBERED = 1_000_000
 READ_AT_ONCE = 1 << 20
 
 
@@ -45,14 +46,13 @@ class SegmentEncoder:
         segments = SEGMENT.findall(text)
         found = list(map(self.known.get, segments))
         if None in found:
-            new = list({s for s, ids in zip(segments, found) if ids is None})
+            new = list(dict.fromkeys(s for s, ids in zip(segments, found) if ids is None))
             if len(self.known) + len(new) > REMEMBERED:
-                self.known = {}
+                self.known, new = {}, list(dict.fromkeys(segments))
             coded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            fresh = {s: np.array(e.ids, dtype="<u4").tobytes() for s, e in zip(new, coded)}
-            self.known.update(fresh)
-            found = [fresh[s] if ids is None else ids for s, ids in zip(segments, found)]
-        return np.frombuffer(b"".join(found), dtype="<u4")
+            self.known.update(zip(new, [array("I", e.ids).tobytes() for e in coded]))
+            found = map(self.known.__getitem__, segments)
+        return np.frombuffer(b"".join(found), dtype=np.uint32)
 
 
 def write_token_files(docs: DataFrame, tokenizer: str, end_id: int = 0) -> DataFrame:
