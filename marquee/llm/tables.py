@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marquee.llm.archives import read_archives, write_archives
 from marquee.llm.chunked_bpe import decode_ids, encode_documents, id_digests
 from marquee.llm.curriculum import mix_sources
+from marquee.llm.forest import near_vectors
 from marquee.llm.inputs import read_table, tokenizer_file
+from marquee.llm.neighbours import nearest_vectors
 from marquee.llm.quality import labelled_sample, score_quality, train
 from marquee.llm.token_files import read_token_files, write_token_files
 
@@ -43,3 +46,14 @@ def text_quality(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents", ["doc_id", "text"])
     labels = read_table(spark, folder, "labels", ["doc_id", "quality"])
     return score_quality(docs, train(labelled_sample(docs, labels)))
+
+
+def vector_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate groups of all embeddings with equal labels."""
+    return near_vectors(read_table(spark, folder, "embeddings", ["vec_id", "embedding", "label"]))
+
+
+def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth embedding."""
+    vectors = read_table(spark, folder, "embeddings", ["vec_id", "embedding"])
+    return nearest_vectors(vectors, F.col("vec_id") % 50 == 0)
