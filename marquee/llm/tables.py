@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm.archives import read_archives, write_archives
+from marquee.llm.byte_repeats import drop_repeated_bytes
 from marquee.llm.chunked_bpe import decode_ids, encode_documents, id_digests
 from marquee.llm.curriculum import mix_sources
 from marquee.llm.forest import near_vectors
@@ -13,6 +14,7 @@ from marquee.llm.inputs import read_table, tokenizer_file
 from marquee.llm.neighbours import nearest_vectors
 from marquee.llm.quality import labelled_sample, score_quality, train
 from marquee.llm.token_files import read_token_files, write_token_files
+from marquee.llm.word_repeats import drop_repeated_passages
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,3 +59,15 @@ def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest vectors of every fiftieth embedding."""
     vectors = read_table(spark, folder, "embeddings", ["vec_id", "embedding"])
     return nearest_vectors(vectors, F.col("vec_id") % 50 == 0)
+
+
+def passage_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents without the 50-word passages that earlier documents have."""
+    docs = read_table(spark, folder, "documents", ["doc_id", "text"])
+    return drop_repeated_passages(docs).withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+
+
+def byte_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents without the 400-byte strings that occur more than once."""
+    docs = read_table(spark, folder, "documents", ["doc_id", "text"])
+    return drop_repeated_bytes(docs).withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
