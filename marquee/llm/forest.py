@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.inputs import saved
-from marquee.llm.links import smallest_reachable
+from marquee.llm.links import group_roots, smallest_reachable
 from marquee.llm.vectors import comparable, unit_rows
 
 TREES = 8
@@ -74,19 +74,6 @@ def leaf_bits(forest: list[Tree], vectors: np.ndarray, upto: int) -> np.ndarray:
     return np.packbits(table[:, :upto], axis=1)
 
 
-def group_roots(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The smallest place that links a-b reach from every place."""
-    roots = np.arange(size)
-    while True:
-        before = roots.copy()
-        least = np.minimum(roots[a], roots[b])
-        np.minimum.at(roots, a, least)
-        np.minimum.at(roots, b, least)
-        roots = roots[roots]
-        if (roots == before).all():
-            return roots
-
-
 def compare_block(frame: pd.DataFrame, forest: list[Tree], least: float) -> pd.DataFrame:
     """Links within one leaf or between two of its blocks.
 

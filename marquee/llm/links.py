@@ -1,7 +1,8 @@
-"""Connected groups of linked ids, by joins and aggregates only."""
+"""Connected groups of linked ids, by joins and aggregates, or within one block."""
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,3 +38,16 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
         edges = saved(moved.unionByName(smallest.select("a", F.col("least").alias("b"))).distinct(), "links")
     tops = edges.select(F.col("b").alias("id")).distinct().select("id", F.col("id").alias("component_id"))
     return edges.select(F.col("a").alias("id"), F.col("b").alias("component_id")).unionByName(tops)
+
+
+def group_roots(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The smallest place that links a-b reach from every place."""
+    roots = np.arange(size)
+    while True:
+        before = roots.copy()
+        least = np.minimum(roots[a], roots[b])
+        np.minimum.at(roots, a, least)
+        np.minimum.at(roots, b, least)
+        roots = roots[roots]
+        if (roots == before).all():
+            return roots

@@ -13,6 +13,7 @@ from marquee.llm.forest import near_vectors
 from marquee.llm.inputs import read_table, tokenizer_file
 from marquee.llm.neighbours import nearest_vectors
 from marquee.llm.quality import labelled_sample, score_quality, train
+from marquee.llm.shingle_join import similar_documents
 from marquee.llm.token_files import read_token_files, write_token_files
 from marquee.llm.word_repeats import drop_repeated_passages
 
@@ -71,3 +72,8 @@ def byte_removal(spark: SparkSession, folder: str) -> DataFrame:
     """All documents without the 400-byte strings that occur more than once."""
     docs = read_table(spark, folder, "documents", ["doc_id", "text"])
     return drop_repeated_bytes(docs).withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+
+
+def document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of all documents whose three-word shingles are at least 90 % the same."""
+    return similar_documents(read_table(spark, folder, "documents", ["doc_id", "text"]))

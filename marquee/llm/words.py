@@ -26,6 +26,8 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 BASE = 0x9E3779B97F4A7C15
 CODES = mix(np.arange(1, 257, dtype=U) * U(BASE))
+# the same codes with A-Z read as a-z
+LOWER_CODES = CODES[np.where((np.arange(256) >= 65) & (np.arange(256) <= 90), np.arange(256) + 32, np.arange(256))]
 IS_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
 
@@ -92,7 +94,7 @@ def _slices(data: np.ndarray, limits: np.ndarray) -> Iterator[tuple[int, int]]:
         at = stop
 
 
-def hash_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def hash_words(column: pa.Array, codes: np.ndarray = CODES) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """All words of a string column, in order.
 
     Returns their hashes, first and last-but-one byte positions in the column's
@@ -112,7 +114,7 @@ def hash_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
         after = edge[1:].copy()
         after[:-1] |= gap[1:]
         begin, end = np.flatnonzero(~gap & before), np.flatnonzero(~gap & after) + 1
-        found.append((range_hashes(prefix_hashes(CODES[part]), begin, end), begin + a, end + a))
+        found.append((range_hashes(prefix_hashes(codes[part]), begin, end), begin + a, end + a))
     hashes, begin, end = (np.concatenate(x) for x in zip(*found))
     return hashes, begin, end, np.diff(np.searchsorted(begin, limits))
 
