@@ -135,8 +135,8 @@ def decode_ids(coded: DataFrame, ranks_file: str) -> DataFrame:
     return coded.mapInPandas(decode, "doc_id long, ids binary, decoded binary")
 
 
-def id_digests(decoded: DataFrame) -> DataFrame:
+def id_digests(decoded: DataFrame, keep_ids: bool = False) -> DataFrame:
     """Per row: number of ids, and SHA-256 of the ids and of the decoded bytes."""
-    return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+    return decoded.select("doc_id", *["ids"] * keep_ids, (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                           F.sha2("ids", 256).alias("ids_sha256"),
                           F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -187,7 +187,8 @@ def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[int, int]
         yield key, rows
 
 
-def one_of_each_group(docs: DataFrame) -> DataFrame:
-    """The documents without those that are similar to one with a smaller doc_id."""
-    groups = similar_documents(docs).where("doc_id != component_id").select(F.col("doc_id").alias("_id"))
-    return docs.join(groups, F.col("doc_id") == F.col("_id"), "left_anti")
+def one_of_each_group(docs: DataFrame, percent: int = LEAST_PERCENT, size: int = SHINGLE) -> DataFrame:
+    """The documents without those that links connect to one with a smaller doc_id."""
+    others = (similar_documents(docs, percent, size).where("doc_id != component_id")
+              .select(F.col("doc_id").alias("_id")))
+    return docs.join(others, F.col("doc_id") == F.col("_id"), "left_anti")
