@@ -72,6 +72,8 @@ def repeated_spans(docs: DataFrame, size: int, read: Reader, sample: Sampler,
                     names=["doc_id", "key", "window", "at"])
 
     found = saved(docs.mapInArrow(samples, "doc_id long, key long, context long, low int, high int"), "samples")
+    several = found.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
+    found = saved(found.join(several, "key", "left_semi"), "shared-samples")
     contexts = saved(found.groupBy("key", "context").agg(
         F.min(F.struct("doc_id", "low", "high")).alias("first"), F.count("*").alias("n")), "contexts")
     shared = (found.join(contexts.where("n > 1").select("key", "context", "first"), ["key", "context"])
@@ -87,9 +89,12 @@ def repeated_spans(docs: DataFrame, size: int, read: Reader, sample: Sampler,
             .agg(F.collect_list(F.struct("low", "high", "key")).alias("todo")))
     single = (docs.join(todo, "doc_id", "left").select("doc_id", "text", "todo")
               .mapInArrow(windows, "doc_id long, key long, window long, at int"))
-    seen = single.groupBy("key", "window").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"),
-                                               F.count("*").alias("n"))
-    seen = seen.where("first_id < last_id" if earlier_only else "n > 1").select("key", "window", "first_id")
+    each = single.groupBy("key", "window")
+    if earlier_only:
+        seen = (each.agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
+                .where("first_id < last_id").drop("last_id"))
+    else:
+        seen = each.agg(F.count("*").alias("n")).where("n > 1").drop("n")
     hits = single.join(seen, ["key", "window"])
     if earlier_only:
         hits = hits.where("doc_id > first_id")

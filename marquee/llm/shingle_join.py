@@ -145,7 +145,8 @@ def similar_documents(docs: DataFrame, percent: int = LEAST_PERCENT, size: int =
                 yield pa.RecordBatch.from_pydict({"pivot": pa.array([pivot] * len(ids), pa.int64()), "doc_id": ids,
                                                   "root": [ids[r] for r in roots]})
 
-        rows = docs.join(listed, "doc_id", "left").select("doc_id", "text", "places").mapInArrow(
+        # texts are shuffled at any size, so that a run's cost grows in step with its input
+        rows = docs.join(listed.hint("merge"), "doc_id", "left").select("doc_id", "text", "places").mapInArrow(
             collect, "pivot long, part int, asks boolean, doc_id long, shingles binary")
         return (rows.select("pivot", "part", "doc_id", "asks", "shingles")
                 .repartition(shuffle_width(docs.sparkSession), "pivot", "part")
