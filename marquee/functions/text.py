@@ -25,7 +25,12 @@ def quarter_label(quarter: Column | str, template: str = QUARTER_LABEL) -> Colum
 
 def all_digits(text: Column | str) -> Column:
     """True when the text is one or more ASCII digits and nothing else."""
-    return F.coalesce(_col(text).rlike("^[0-9]+$"), F.lit(False))
+    return F.coalesce(_col(text).rlike(r"\A[0-9]+\z"), F.lit(False))
+
+
+def whole_number(text: Column | str) -> Column:
+    """True when the text is all digits and fits a 64-bit integer."""
+    return all_digits(text) & _col(text).try_cast("bigint").isNotNull()
 
 
 def blank_to_null(text: Column | str) -> Column:

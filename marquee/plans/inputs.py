@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marquee.operators import dedup, ranking, rollup
 from marquee.schemas import AREA_PERIOD_TITLE, FACT_COLUMNS, FACT_KEY
@@ -31,7 +35,10 @@ def new_fact_rows(batch_rows: DataFrame, stored: DataFrame) -> DataFrame:
     prune partitions.
     """
     best = dedup.first_per_key(batch_rows, FACT_KEY, [("request_date", True), ("pos", True)])
-    return best.join(stored.select(*FACT_KEY), FACT_KEY, "left_anti").select(*FACT_COLUMNS)
+    known = stored.select(*[F.col(name).alias(f"_{name}") for name in FACT_KEY])
+    # null-safe, since the week is null where its range cannot be read
+    same = reduce(and_, [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in FACT_KEY])
+    return best.join(known, same, "left_anti").select(*FACT_COLUMNS)
 
 
 def totals_from(stored: DataFrame, page_rows: DataFrame, key: str = "title") -> DataFrame:
@@ -53,7 +60,3 @@ def top_sample(totals: DataFrame, k: int = SAMPLE_K) -> DataFrame:
     """The ``k`` titles with the largest audience per area and quarter."""
     return ranking.top_per_period(totals, k).select(
         "area_code", "year", "quarter", "rank", "title", "sales", "screens")
-
-
-def stored_title_keys(spark: SparkSession, folder: str) -> DataFrame:
-    return tables.weekly_facts(spark, folder).select(*AREA_PERIOD_TITLE)

@@ -55,7 +55,7 @@ def area_share(spark: SparkSession, folder: str) -> DataFrame:
                 .agg(F.sum("audience").alias("audience"), F.count(F.lit(1)).alias("titles")))
     quarter = Window.partitionBy("year", "quarter")
     return per_area.select(*AREA_PERIOD, "audience", "titles",
-                           (F.col("audience") / F.sum("audience").over(quarter)).alias("share"))
+                           F.try_divide("audience", F.sum("audience").over(quarter)).alias("share"))
 
 
 def rank_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -192,18 +192,13 @@ def genre_counts(spark: SparkSession, folder: str) -> DataFrame:
                                inputs.movie_dimension(spark, folder))
 
 
-def _genre_names(spark: SparkSession, counts: DataFrame) -> list[str]:
+def _genre_names(counts: DataFrame) -> list[str]:
     """The genres that occur in the counts, sorted: the pivot's columns.
 
-    The vocabulary is small and bounded (Spark caps pivots at
-    spark.sql.pivotMaxValues); fixing it up front keeps the schema stable
-    and lets the pivot run as one aggregate.
+    They become the output's column names; fixing them up front lets the pivot
+    run as one aggregate.
     """
-    cap = int(spark.conf.get("spark.sql.pivotMaxValues", "10000"))
-    rows = counts.select("genre").distinct().orderBy("genre").limit(cap + 1).collect()
-    if len(rows) > cap:
-        raise ValueError(f"more than {cap} distinct genres; raise spark.sql.pivotMaxValues")
-    return [r.genre for r in rows]
+    return [r.genre for r in counts.select("genre").distinct().orderBy("genre").collect()]
 
 
 def _genre_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -217,13 +212,13 @@ def _genre_counts(spark: SparkSession, folder: str) -> DataFrame:
 def genre_pivot(spark: SparkSession, folder: str) -> DataFrame:
     """Genre counts as one row per area and quarter with one column per genre."""
     counts = _genre_counts(spark, folder)
-    return genres.genre_pivot(counts, _genre_names(spark, counts))
+    return genres.genre_pivot(counts, _genre_names(counts))
 
 
 def genre_report(spark: SparkSession, folder: str) -> DataFrame:
     """The genre chart as data: per area and quarter, its label and a column per genre."""
     counts = _genre_counts(spark, folder)
-    return genres.genre_report(counts, _genre_names(spark, counts))
+    return genres.genre_report(counts, _genre_names(counts))
 
 
 def codes_without_detail(spark: SparkSession, folder: str) -> DataFrame:

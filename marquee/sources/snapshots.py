@@ -82,6 +82,36 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str])
      .partitionBy(*partition_by).parquet(path))
 
 
+def _partition_files(spark: SparkSession, path: str, partition: str) -> set[str]:
+    fs, p = _fs(spark, f"{path.rstrip('/')}/{partition}")
+    return {s.getPath().getName() for s in fs.listStatus(p)} if fs.exists(p) else set()
+
+
+def replace_periods(df: DataFrame, path: str, periods: list[tuple[int, int]]) -> None:
+    """Replace the given (year, quarter) partitions, those without new rows by an empty one.
+
+    A dynamic overwrite leaves a partition alone when no new row belongs to it;
+    such partitions still hold the files they had before.
+    """
+    names = [f"year={year}/quarter={quarter}" for year, quarter in periods]
+    spark = df.sparkSession
+    before = {name: _partition_files(spark, path, name) for name in names}
+    overwrite_partitions(df, path, ["year", "quarter"])
+    empty = spark.createDataFrame([], df.drop("year", "quarter").schema)
+    for name in names:
+        if before[name] and _partition_files(spark, path, name) == before[name]:
+            empty.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{name}")
+
+
+def mark_built(spark: SparkSession, table: str) -> None:
+    """Record beside a table that its first complete build has finished."""
+    spark.range(1).write.mode("overwrite").parquet(f"{table.rstrip('/')}-built")
+
+
+def is_built(spark: SparkSession, table: str) -> bool:
+    return is_complete(spark, f"{table.rstrip('/')}-built")
+
+
 def append(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     df.write.mode("append").partitionBy(*partition_by).parquet(path)
 

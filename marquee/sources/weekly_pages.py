@@ -13,8 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.functions import all_digits, blank_to_null, parse_open_date, range_start
-from marquee.functions.json import decode_once
+from marquee.functions import blank_to_null, parse_open_date, range_start
+from marquee.functions.text import whole_number
+from marquee.functions.json import decode_once, is_one_value, is_string
 from marquee.schemas import CORRUPT, ENTRY_FIELDS, WEEKLY_BODY
 
 PAGE_REASONS = ("http_status", "parse", "shape")
@@ -23,14 +24,6 @@ ENTRY_REASONS = ("movie_code", "title", "audience", "sales", "screens")
 PAGE_COLUMNS = ["page_id", "area_code", "request_date", "fetched_at"]
 
 
-def _valid_json(parsed: str, body: str = "body"):
-    # A corrupt-record value means Spark could not fit the body to the schema;
-    # only then is the body re-checked for being JSON at all.
-    return (F.col(body).isNotNull()
-            & F.when(F.col(f"{parsed}.{CORRUPT}").isNull(), F.lit(True))
-            .otherwise(F.get_json_object(F.col(body), "$").isNotNull()))
-
-
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Every page with ``reason`` (null when usable), ``show_range`` and ``entries``.
 
@@ -40,10 +33,13 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     parsed = pages.select("*", decode_once(F.from_json(
         F.col("body"), WEEKLY_BODY, {"columnNameOfCorruptRecord": CORRUPT})).alias(j))
     result = F.col(f"{j}.boxOfficeResult")
+    # decoding turns other values into text; an ordinary range needs no second look
+    is_text = (result.showRange.rlike(r"\A[0-9]+~[0-9]+\z")
+               | is_string(F.col("body"), "$.boxOfficeResult.showRange"))
     reason = (F.when(F.col("http_status") != 200, F.lit("http_status"))
-              .when(~_valid_json(j), F.lit("parse"))
+              .when(~is_one_value(F.col("body")), F.lit("parse"))
               .when(result.isNull() | result.showRange.isNull()
-                    | result.weeklyBoxOfficeList.isNull(), F.lit("shape")))
+                    | result.weeklyBoxOfficeList.isNull() | ~is_text, F.lit("shape")))
     return (parsed
             .withColumn("reason", reason)
             .withColumn("show_range", result.showRange)
@@ -103,9 +99,9 @@ def entry_reason():
     """First failing entry rule, or null when the entry can be loaded."""
     return (F.when(blank_to_null("movieCd").isNull(), F.lit("movie_code"))
             .when(blank_to_null("movieNm").isNull(), F.lit("title"))
-            .when(~all_digits("audiCnt"), F.lit("audience"))
-            .when(~all_digits("salesAmt"), F.lit("sales"))
-            .when(~all_digits("scrnCnt"), F.lit("screens")))
+            .when(~whole_number("audiCnt"), F.lit("audience"))
+            .when(~whole_number("salesAmt"), F.lit("sales"))
+            .when(~whole_number("scrnCnt"), F.lit("screens")))
 
 
 def with_entry_reason(flat: DataFrame) -> DataFrame:
@@ -129,7 +125,7 @@ def typed(flat_with_reason: DataFrame) -> DataFrame:
                     F.col("movieNm").alias("title"),
                     parse_open_date("openDt").alias("open_date"),
                     F.col("audiCnt").try_cast("bigint").alias("audience"),
-                    F.when(all_digits("audiAcc"), F.col("audiAcc").try_cast("bigint"))
+                    F.when(whole_number("audiAcc"), F.col("audiAcc").try_cast("bigint"))
                     .alias("audience_cum"),
                     F.col("salesAmt").try_cast("bigint").alias("sales"),
                     F.col("scrnCnt").try_cast("bigint").alias("screens"),

@@ -101,51 +101,52 @@ class PageStream:
             stored = self.stored.filter(in_periods)
 
             rejects = page_rejects(pages).unionByName(entry_rejects(entries))
-            snapshots.overwrite_partitions(
+            snapshots.replace_periods(
                 rejects.withColumn("year", F.year("request_date"))
-                .withColumn("quarter", F.quarter("request_date")), self.quarantine, PERIOD)
-            snapshots.overwrite_partitions(inputs.new_fact_rows(rows, stored), self.facts, PERIOD)
+                .withColumn("quarter", F.quarter("request_date")), self.quarantine, touched)
+            snapshots.replace_periods(inputs.new_fact_rows(rows, stored), self.facts, touched)
             totals = inputs.totals_from(stored, rows).select(*TOTALS_COLUMNS)
-            snapshots.overwrite_partitions(totals, self.totals, PERIOD)
+            snapshots.replace_periods(totals, self.totals, touched)
         finally:
             entries.unpersist()
 
         fresh = self.spark.read.parquet(self.totals).filter(in_periods)
-        snapshots.overwrite_partitions(ranking.quarter_ranking(fresh).select(*RANKING_COLUMNS),
-                                       self.ranking, PERIOD)
+        snapshots.replace_periods(ranking.quarter_ranking(fresh).select(*RANKING_COLUMNS),
+                                       self.ranking, touched)
 
-    def next_batch_id(self) -> int:
-        """One more than the largest batch id landed so far (0 for a new table)."""
-        if not snapshots.exists(self.spark, self.landed):
-            return 0
-        row = self.spark.read.parquet(self.landed).agg(F.max("batch_id")).first()
-        return 0 if row[0] is None else int(row[0]) + 1
+    def next_load_id(self) -> int:
+        """A new negative batch id: streams count theirs up from 0, so they never meet."""
+        if not snapshots.has_partitions(self.spark, self.landed):
+            return -1
+        row = self.spark.read.parquet(self.landed).agg(F.min("batch_id")).first()
+        return min(0, int(row[0] or 0)) - 1
 
     def load(self, pages: DataFrame) -> None:
         """Apply one batch of pages outside a stream, exactly as a micro-batch would."""
-        self.process(pages, self.next_batch_id())
+        self.process(pages, self.next_load_id())
         self.bootstrap()
 
     def bootstrap(self, skip: list[tuple[int, int]] = ()) -> None:
         """Build totals and ranking of the stored periods once, before the first batch.
 
         ``skip`` names periods the caller rebuilds itself straight after.
-        Nothing happens once the ranking, the last table written by this
-        step and by every rebuild, exists; a stop before it redoes the step,
-        which only replaces the partitions it writes.
+        Nothing happens once the step has been marked as finished; a stop
+        before that redoes it, which only replaces the partitions it writes.
         """
-        if snapshots.exists(self.spark, self.ranking):
+        if snapshots.is_built(self.spark, self.ranking):
             return
         stored = self.stored.filter(~tables.periods_filter(skip)) if skip else self.stored
         totals = rollup.rollup_totals(dedup.drop_replayed_weeks(stored)).select(*TOTALS_COLUMNS)
         snapshots.overwrite_partitions(totals, self.totals, PERIOD)
         if not snapshots.has_partitions(self.spark, self.totals):
+            snapshots.mark_built(self.spark, self.ranking)
             return
         written = self.spark.read.parquet(self.totals)
         if skip:
             written = written.filter(~tables.periods_filter(skip))
         snapshots.overwrite_partitions(ranking.quarter_ranking(written).select(*RANKING_COLUMNS),
                                        self.ranking, PERIOD)
+        snapshots.mark_built(self.spark, self.ranking)
 
     def run(self, source: str, max_files_per_trigger: int | None = None) -> None:
         """Process every page file under ``source`` and stop (restartable from the checkpoint).
