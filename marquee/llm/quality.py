@@ -101,6 +101,8 @@ def train(sample: DataFrame, passes: int = 3) -> np.ndarray:
         yield pa.RecordBatch.from_pydict({"weights": [weights.tobytes()]})
 
     found = sample.select("text", "label").repartition(1).mapInArrow(fit, "weights binary").first()
+    if found is None:  # Spark can skip the task when the sample is empty
+        return np.zeros(1 << BITS, dtype=np.float32)
     return np.frombuffer(found["weights"], dtype=np.float32)
 
 
