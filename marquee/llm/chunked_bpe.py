@@ -35,6 +35,13 @@ def encoding(ranks_file: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
+def small_frames(frames: Iterator[pd.DataFrame], rows: int = 500) -> Iterator[pd.DataFrame]:
+    """The same rows in small frames, which bounds a task's working memory."""
+    for frame in frames:
+        for at in range(0, len(frame), rows):
+            yield frame.iloc[at:at + rows].copy()
+
+
 def boundaries(text: str) -> np.ndarray:
     """Where pre-tokens start in a text."""
     return np.fromiter((m.start() for m in regex.finditer(PATTERN, text)), dtype=np.int32)
@@ -78,7 +85,7 @@ def encode_documents(docs: DataFrame, ranks_file: str, chunk: int = CHUNK,
 
     def encode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         coder = encoding(ranks_file)
-        for frame in frames:
+        for frame in small_frames(frames):
             frame["ids"] = [coder.encode_to_numpy(t, disallowed_special=()).astype("<u4").tobytes()
                             for t in frame.pop("text")]
             yield frame
@@ -127,7 +134,7 @@ def decode_ids(coded: DataFrame, ranks_file: str) -> DataFrame:
 
     def decode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         coder = encoding(ranks_file)
-        for frame in frames:
+        for frame in small_frames(frames):
             frame["decoded"] = [coder.decode_bytes(np.frombuffer(ids, dtype="<u4").tolist())
                                 for ids in frame["ids"]]
             yield frame

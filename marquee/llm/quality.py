@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.llm.inputs import small_parts
 from marquee.llm.words import U, hash_words, mix
 
 BITS = 20
@@ -89,10 +90,10 @@ def train(sample: DataFrame, passes: int = 3) -> np.ndarray:
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, rows = FollowTheLeader(), []
-        for batch in batches:
-            numbers, limits = features(batch.column(0))
+        for part in small_parts(batches):
+            numbers, limits = features(part.column(0))
             rows += [(int(numbers[a:b].sum()), numbers[a:b].astype(np.int32), label)
-                     for a, b, label in zip(limits, limits[1:], batch.column(1).to_pylist())]
+                     for a, b, label in zip(limits, limits[1:], part.column(1).to_pylist())]
         rows.sort(key=lambda row: row[0] * 2654435761 % (1 << 32))
         for _ in range(passes):
             for _, numbers, label in rows:
@@ -132,15 +133,12 @@ def score_quality(docs: DataFrame, weights: np.ndarray, accept: float = ACCEPT)
     model = docs.sparkSession.sparkContext.broadcast(weights)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                for at in range(0, batch.num_rows, 500):
-                    part = batch.slice(at, 500)
-                    numbers, limits = features(part.column(1))
-                    sums = np.add.reduceat(model.value[numbers].astype(np.float64), limits[:-1])
-                    scores = sigmoid(sums * (10.0 / np.diff(limits)))
-                    yield pa.RecordBatch.from_arrays([part.column(0), pa.array(scores)],
-                                                     names=["doc_id", "score"])
+        for part in small_parts(batches):
+            numbers, limits = features(part.column(1))
+            sums = np.add.reduceat(model.value[numbers].astype(np.float64), limits[:-1])
+            scores = sigmoid(sums * (10.0 / np.diff(limits)))
+            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(scores)],
+                                             names=["doc_id", "score"])
 
     return (docs.select("doc_id", "text").mapInArrow(score, "doc_id long, score double")
             .select("doc_id", held_out("doc_id").alias("held_out"), "score",

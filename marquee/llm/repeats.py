@@ -22,14 +22,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.inputs import saved
+from marquee.llm.inputs import saved, small_parts
 from marquee.llm.words import range_hashes
 
 # from an Arrow column: for every row its items' prefix hashes
 Reader = Callable[[pa.Array], Iterator[np.ndarray]]
 # from prefix hashes: for every window the place it chose and the place's key
 Sampler = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
-ROWS = 500
 
 
 def repeated_spans(docs: DataFrame, size: int, read: Reader, sample: Sampler,
@@ -43,7 +42,7 @@ def repeated_spans(docs: DataFrame, size: int, read: Reader, sample: Sampler,
     """
 
     def samples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _parts(batches):
+        for batch in small_parts(batches):
             found = []
             for row, sums in enumerate(read(batch.column(1))):
                 if len(sums) > size:
@@ -60,7 +59,7 @@ def repeated_spans(docs: DataFrame, size: int, read: Reader, sample: Sampler,
                     names=["doc_id", "key", "context", "low", "high"])
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _parts(batches):
+        for batch in small_parts(batches):
             batch = batch.filter(batch.column(2).is_valid())
             for doc_id, sums, todo in zip(batch.column(0), read(batch.column(1)), batch.column(2)):
                 low, high, keys = (todo.values.field(i).to_numpy() for i in range(3))
@@ -103,12 +102,6 @@ def repeated_spans(docs: DataFrame, size: int, read: Reader, sample: Sampler,
     return spans.groupBy("doc_id").agg(F.collect_list(F.struct("low", "high")).alias("spans"))
 
 
-def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for at in range(0, batch.num_rows, ROWS):
-            yield batch.slice(at, ROWS)
-
-
 def covered(length: int, spans: pa.Scalar, size: int) -> np.ndarray:
     """Which of a text's items the windows of its spans cover."""
     edges = np.zeros(length + 1, dtype=np.int64)
