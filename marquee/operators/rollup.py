@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions import range_start
-from marquee.schemas import AREA_PERIOD, AREA_PERIOD_TITLE, TOTALS_COLUMNS
+from marquee.operators.dedup import first_per_key
+from marquee.schemas import AREA_PERIOD, AREA_PERIOD_TITLE, FACT_KEY, TOTALS_COLUMNS
 
 
 def _key(key: str) -> list[str]:
@@ -120,3 +121,37 @@ def merge_totals(existing: DataFrame, batch: DataFrame) -> DataFrame:
             .select(*AREA_PERIOD_TITLE, "_f.movie_code", "_f.open_date", "audience",
                     "_l.audience_cum", "sales", "screens", "_l.show_range",
                     "_f.first_week", "_l.last_week"))
+
+
+def weeks_to_add(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """Typed week rows that stored totals do not count yet, one per title and week.
+
+    A week counts as stored when it is not later than the start of its title's
+    ``show_range``.  Rows without a readable week are left out.
+    """
+    weeks = first_per_key(rows.where("week_start is not null"), FACT_KEY, [("request_date", False), ("pos", False)])
+    through = stored.select(*AREA_PERIOD_TITLE, range_start("show_range").alias("_through"))
+    return (weeks.join(through, AREA_PERIOD_TITLE, "left")
+            .where("_through is null or week_start > _through").drop("_through"))
+
+
+def add_weeks(stored: DataFrame, weeks: DataFrame) -> DataFrame:
+    """Stored totals plus new weeks: one row per title of either, with ``weeks_added``.
+
+    Sums add up.  Lifetime audience and week range come from the latest new
+    week, code and release date from the stored row, or the earliest week of a new
+    title.  ``stored`` holds one row per title; its ``rank_before`` is carried along.
+    """
+    columns = [*AREA_PERIOD_TITLE, "movie_code", "open_date", "audience", "audience_cum", "sales", "screens",
+               "show_range"]
+    long_ago = F.lit("0001-01-01").cast("date")
+    rows = (stored.select(*columns, "rank_before", long_ago.alias("week"), F.lit(0).alias("new"))
+            .unionByName(weeks.select(*columns, F.lit(None).cast("int").alias("rank_before"),
+                                      F.col("week_start").alias("week"), F.lit(1).alias("new"))))
+    return (rows.groupBy(*AREA_PERIOD_TITLE)
+            .agg(F.min_by(F.struct("movie_code", "open_date"), F.struct("new", "week")).alias("_first"),
+                 F.max_by(F.struct("audience_cum", "show_range"), F.struct("new", "week")).alias("_last"),
+                 *[F.sum(name).alias(name) for name in ("audience", "sales", "screens")],
+                 F.sum("new").alias("weeks_added"), F.max("rank_before").alias("rank_before"))
+            .select(*AREA_PERIOD_TITLE, "_first.*", "audience", "_last.audience_cum", "sales", "screens",
+                    "_last.show_range", "weeks_added", "rank_before"))

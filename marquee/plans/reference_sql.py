@@ -642,6 +642,73 @@ STREAM_PAYLOAD_QUARANTINE = PAYLOAD_QUARANTINE
 STREAM_GENRE_COUNTS = GENRE_COUNTS
 
 
+# Films: one row per area, film and week, then whole runs.
+FILM_RUNS = f"""
+WITH {PAGES}, all_rows AS (
+  SELECT {FACT_COLS}, 0 AS src, loaded_at AS ts FROM weekly_facts
+  UNION ALL
+  SELECT {FACT_COLS}, 1 AS src, fetched_at AS ts FROM page_rows
+), w AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY area_code, movie_code, week_start
+      ORDER BY request_date, pos, src, ts, audience DESC, sales DESC, title) AS rn
+    FROM all_rows WHERE week_start IS NOT NULL) WHERE rn = 1
+), per_week AS (
+  SELECT movie_code, week_start, sum(audience) AS a,
+         row_number() OVER (PARTITION BY movie_code ORDER BY week_start) AS nth,
+         row_number() OVER (PARTITION BY movie_code ORDER BY sum(audience) DESC, week_start) AS place
+  FROM w GROUP BY movie_code, week_start
+), spelling AS (
+  SELECT movie_code, title,
+         row_number() OVER (PARTITION BY movie_code ORDER BY count(*) DESC, title) AS place
+  FROM w GROUP BY movie_code, title
+)
+SELECT w.movie_code, any_value(s.title) AS title, min(w.week_start) AS first_week, max(w.week_start) AS last_week,
+       count(DISTINCT w.week_start) AS weeks, count(DISTINCT area_code) AS areas,
+       CAST(sum(audience) AS BIGINT) AS audience, CAST(sum(sales) AS BIGINT) AS sales,
+       CAST(any_value(o.a) AS BIGINT) AS opening_audience, any_value(p.week_start) AS peak_week,
+       CAST(any_value(p.a) AS BIGINT) AS peak_audience, sum(audience) / nullif(any_value(o.a), 0) AS legs
+FROM w JOIN spelling s ON s.movie_code = w.movie_code AND s.place = 1
+  JOIN per_week o ON o.movie_code = w.movie_code AND o.nth = 1
+  JOIN per_week p ON p.movie_code = w.movie_code AND p.place = 1
+GROUP BY w.movie_code"""
+
+# New weeks folded into the running year's totals.
+UPDATE_RUNNING_TOTALS = f"""
+WITH {PAGES}, stored AS (
+  SELECT *, row_number() OVER (PARTITION BY area_code, year, quarter ORDER BY audience DESC, title) AS rank_before
+  FROM ({LEGACY_TOTALS_CLEAN.replace("quarter_totals", "running_totals")})
+), weeks AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY area_code, year, quarter, week_start, title
+                                 ORDER BY request_date, pos) AS rn
+    FROM page_rows WHERE week_start IS NOT NULL) WHERE rn = 1
+), added AS (
+  SELECT w.* FROM weeks w LEFT JOIN stored s USING (area_code, year, quarter, title)
+  WHERE s.title IS NULL OR w.week_start > CAST(strptime(substr(s.show_range, 1, 8), '%Y%m%d') AS DATE)
+), sums AS (
+  SELECT area_code, year, quarter, title, arg_min_null(movie_code, week_start) AS movie_code,
+         arg_min_null(open_date, week_start) AS open_date, sum(audience) AS audience,
+         arg_max_null(audience_cum, week_start) AS audience_cum, sum(sales) AS sales, sum(screens) AS screens,
+         arg_max_null(show_range, week_start) AS show_range, count(*) AS n
+  FROM added GROUP BY area_code, year, quarter, title
+), merged AS (
+  SELECT area_code, year, quarter, title,
+         CASE WHEN rank_before IS NULL THEN a.movie_code ELSE s.movie_code END AS movie_code,
+         CASE WHEN rank_before IS NULL THEN a.open_date ELSE s.open_date END AS open_date,
+         CAST(coalesce(s.audience, 0) + coalesce(a.audience, 0) AS BIGINT) AS audience,
+         CASE WHEN n IS NULL THEN s.audience_cum ELSE a.audience_cum END AS audience_cum,
+         CAST(coalesce(s.sales, 0) + coalesce(a.sales, 0) AS BIGINT) AS sales,
+         CAST(coalesce(s.screens, 0) + coalesce(a.screens, 0) AS BIGINT) AS screens,
+         CASE WHEN n IS NULL THEN s.show_range ELSE a.show_range END AS show_range,
+         coalesce(n, 0) AS weeks_added, rank_before
+  FROM stored s FULL JOIN sums a USING (area_code, year, quarter, title)
+)
+SELECT * EXCLUDE (rank_before), CAST(row_number() OVER (PARTITION BY area_code, year, quarter
+         ORDER BY audience DESC, title) AS INTEGER) AS rank, CAST(rank_before AS INTEGER) AS rank_before
+FROM merged"""
+
+
 def reference_sql() -> dict[str, str]:
     """Query name -> DuckDB SQL for every query whose result SQL can state exactly."""
     names = ["quarter_ranking", "load_period_totals", "period_totals_by_code",
@@ -662,6 +729,6 @@ def reference_sql() -> dict[str, str]:
              "detail_quarantine", "detail_json_source", "explode_genres", "genre_lookup",
              "genre_counts", "codes_without_detail", "stream_period_totals",
              "stream_quarter_ranking", "stream_payload_quarantine", "stream_genre_counts",
-             "area_share"]
+             "area_share", "film_runs", "update_running_totals"]
     g = globals()
     return {name: g[name.upper()] for name in names}

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions import quarter_label, thousands
@@ -47,15 +47,15 @@ def area_share(spark: SparkSession, folder: str) -> DataFrame:
     """Each area's audience, titles and share of its quarter's audience over all areas.
 
     Areas differ in size by orders of magnitude; the share shows how the
-    audience of a quarter splits between them.  Totals are summed per area
-    first (map-side combined), so the per-quarter window sees one row per
-    area.
+    audience of a quarter splits between them.  The sums per area are written
+    once; those per quarter, one row for each, are joined back to them.
     """
     per_area = (inputs.period_totals(spark, folder).groupBy(*AREA_PERIOD)
-                .agg(F.sum("audience").alias("audience"), F.count(F.lit(1)).alias("titles")))
-    quarter = Window.partitionBy("year", "quarter")
-    return per_area.select(*AREA_PERIOD, "audience", "titles",
-                           F.try_divide("audience", F.sum("audience").over(quarter)).alias("share"))
+                .agg(F.sum("audience").alias("audience"), F.count(F.lit(1)).alias("titles"))).checkpoint()
+    quarters = per_area.groupBy("year", "quarter").agg(F.sum("audience").alias("whole"))
+    # one row per quarter of the calendar, however many areas there are
+    return (per_area.join(F.broadcast(quarters), ["year", "quarter"])
+            .select(*AREA_PERIOD, "audience", "titles", F.try_divide("audience", "whole").alias("share")))
 
 
 def rank_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -145,18 +145,30 @@ def bubble_scale(spark: SparkSession, folder: str) -> DataFrame:
             .select(*AREA_PERIOD, "rank", "screens", "size"))
 
 
-def sales_screens_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Sample points with period label, bubble size, fitted screens and the correlation."""
-    sample = inputs.top_sample(inputs.period_totals(spark, folder))
-    fits = stats.line_fit(sample)
-    points = stats.apply_line(stats.bubble_scale(sample), fits)
+def screens_points(totals: DataFrame) -> DataFrame:
+    """Sample points of totals with period label, bubble size, fitted screens and correlation.
+
+    The sample, at most 30 rows per area and quarter, is written once; its line and its
+    points both read it.
+    """
+    sample = inputs.top_sample(totals).checkpoint()
+    points = stats.apply_line(stats.bubble_scale(sample), stats.line_fit(sample))
     return points.select(*AREA_PERIOD, "rank", quarter_label("quarter").alias("period_label"),
                          "sales", "screens", "size", "fitted", "pearson_r")
 
 
+def sales_screens_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Sample points with period label, bubble size, fitted screens and the correlation."""
+    return screens_points(inputs.period_totals(spark, folder))
+
+
 def screens_fit_residuals(spark: SparkSession, folder: str) -> DataFrame:
-    """Each period's top-30 line applied to all its titles: predictions and residuals."""
-    totals = inputs.period_totals(spark, folder)
+    """Each period's top-30 line applied to all its titles: predictions and residuals.
+
+    The totals are written once, since the sample and the predictions both read them.
+    """
+    totals = (inputs.period_totals(spark, folder)
+              .select(*AREA_PERIOD, "title", "open_date", "audience", "sales", "screens").checkpoint())
     sample = inputs.top_sample(totals)
     fits = stats.line_fit(sample)
     in_sample = sample.select(*AREA_PERIOD, "title", F.lit(True).alias("_in"))

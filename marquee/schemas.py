@@ -70,4 +70,5 @@ TABLES = {
     "detail_pages": DETAIL_PAGES,
     "weekly_facts": WEEKLY_FACTS,
     "quarter_totals": QUARTER_TOTALS,
+    "running_totals": QUARTER_TOTALS,
 }

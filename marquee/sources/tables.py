@@ -49,6 +49,10 @@ def quarter_totals(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "quarter_totals")
 
 
+def running_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "running_totals")
+
+
 def period_filter(year: int | None = None, quarters: Iterable[int] | None = None):
     """Predicate on the partition columns; ``None`` selects everything."""
     cond = F.lit(True)

@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("weekly_pages", "detail_pages", "weekly_facts", "quarter_totals")
+TABLES = ("weekly_pages", "detail_pages", "weekly_facts", "quarter_totals", "running_totals")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
