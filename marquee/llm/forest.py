@@ -22,6 +22,7 @@ TREES = 8
 SPILL = 0.12
 LEAF = 2_000
 BLOCK = 2_000
+PAIRS = 200_000
 SAMPLE = 20_000
 LEAST_COSINE = 0.93
 
@@ -77,8 +78,9 @@ def leaf_bits(forest: list[Tree], vectors: np.ndarray, upto: int) -> np.ndarray:
 def compare_block(frame: pd.DataFrame, forest: list[Tree], least: float) -> pd.DataFrame:
     """Links within one leaf or between two of its blocks.
 
-    Returns for every linked vector its number of links, counting a pair only in
-    the first leaf that holds both, and the smallest vec_id of its local group.
+    Returns for every linked vector its number of links to others and their copies,
+    counting a pair only in the first leaf that holds both, and the smallest vec_id of
+    its local group.
     """
     frame = frame.sort_values("vec_id")
     units = unit_rows(frame["embedding"])
@@ -90,10 +92,14 @@ def compare_block(frame: pd.DataFrame, forest: list[Tree], least: float) -> pd.D
         a, b = a[a < b], b[a < b]
     width = 1 << len(forest[0].axes)
     earlier = leaf_bits(forest, units, int(frame["tree"].iloc[0]) * width + int(frame["leaf"].iloc[0]))
-    new = ~(earlier[a] & earlier[b]).any(axis=1)
-    counts = np.bincount(np.concatenate([a[new], b[new]]), minlength=len(frame))
+    copies, counts = frame["copies"].to_numpy(dtype=float), np.zeros(len(frame))
+    for at in range(0, len(a), PAIRS):
+        some_a, some_b = a[at:at + PAIRS], b[at:at + PAIRS]
+        new = ~(earlier[some_a] & earlier[some_b]).any(axis=1)
+        some_a, some_b = some_a[new], some_b[new]
+        counts += np.bincount(some_a, copies[some_b], len(frame)) + np.bincount(some_b, copies[some_a], len(frame))
     ids, linked = frame["vec_id"].to_numpy(), np.union1d(a, b)
-    return pd.DataFrame({"vec_id": ids[linked], "n_links": counts[linked],
+    return pd.DataFrame({"vec_id": ids[linked], "n_links": counts[linked].astype(np.int64),
                          "root": ids[group_roots(len(frame), a, b)[linked]]})
 
 
@@ -106,15 +112,21 @@ def near_vectors(vectors: DataFrame, least: float = LEAST_COSINE, trees: int = T
     least ``least``.  The trees are fitted on at most ``sample`` vectors; all
     vectors are sorted into them.  What one leaf holds of a label is compared
     in blocks of about ``block`` rows, each pair of blocks in a task of its own, so a leaf
-    of any size is compared in full.
+    of any size is compared in full.  Of equal vectors with equal labels only the first is
+    compared, with the number of its copies; the others take over its result.
 
     Vectors without a direction, and those with a null label, keep their row and
     link with nothing.  Rows that repeat a vec_id are one vector.  An empty table
     gives an empty result.
     """
     spark = vectors.sparkSession
-    rows = (comparable(vectors.select("vec_id", "embedding", "label")).where("label is not null")
-            .dropDuplicates(["vec_id"]))
+    copy_key = ["dims", "label", "hash_a", "hash_b"]
+    every = saved(comparable(vectors.select("vec_id", "embedding", "label")).where("label is not null")
+                  .dropDuplicates(["vec_id"])
+                  .select("*", F.xxhash64("embedding").alias("hash_a"), F.hash("embedding").alias("hash_b")), "vectors")
+    rows = saved(every.groupBy(*copy_key).agg(F.min(F.struct("vec_id", "embedding")).alias("first"),
+                                              F.count("*").alias("copies"))
+                 .select("first.*", *copy_key, "copies"), "different-vectors")
     n_rows = rows.count()
     fitted = rows.orderBy(F.xxhash64("vec_id")).limit(sample).select("embedding", "dims").toPandas()
     depth = max(0, int(np.ceil(np.log2(max(n_rows, 1) / leaf))))
@@ -139,7 +151,8 @@ def near_vectors(vectors: DataFrame, least: float = LEAST_COSINE, trees: int = T
         return compare_block(frame, forest(int(frame["dims"].iloc[0])), least)
 
     keys = ["dims", "label", "tree", "leaf"]
-    placed = rows.mapInPandas(place, f"{rows._jdf.schema().toDDL()}, tree int, leaf long")
+    compared = rows.select("vec_id", "embedding", "dims", "label", "copies")
+    placed = compared.mapInPandas(place, f"{compared._jdf.schema().toDDL()}, tree int, leaf long")
     sizes = placed.groupBy(*keys).agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     blocked = (placed.join(sizes, keys)
@@ -150,8 +163,12 @@ def near_vectors(vectors: DataFrame, least: float = LEAST_COSINE, trees: int = T
                   .applyInPandas(compare, "vec_id long, n_links long, root long"), "near-vectors")
     groups = smallest_reachable(found.select(F.col("vec_id").alias("a"), F.col("root").alias("b")))
     counts = found.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
+    firsts = (rows.select("vec_id", *copy_key, "copies").join(counts, "vec_id", "left")
+              .join(groups.withColumnRenamed("id", "vec_id"), "vec_id", "left")
+              .select(*copy_key, (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+                      F.coalesce("component_id", "vec_id").alias("component_id")))
+    results = every.select("vec_id", *copy_key).join(firsts, copy_key).select("vec_id", "n_links", "component_id")
     component = F.coalesce("component_id", "vec_id")
-    return (vectors.select("vec_id").join(counts, "vec_id", "left")
-            .join(groups.withColumnRenamed("id", "vec_id"), "vec_id", "left")
+    return (vectors.select("vec_id").join(results, "vec_id", "left")
             .select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"),
                     component.alias("component_id"), (F.col("vec_id") == component).alias("kept")))

@@ -62,7 +62,11 @@ class CollisionIndex:
     def nearest(self, query: np.ndarray, k: int, own: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Places and cosines of the best k + 1 rows found, so that the query's own can be left out."""
         found = self.candidates(query, k + 1 + max(LEAST_CHECKED, int(CHECKED * len(self.rows))))
-        scores = self.rows[found] @ query
+        rough = self.rows[found] @ query
+        if len(found) > k + 1:
+            found = found[rough >= np.partition(rough, -k - 1)[-k - 1] - 1e-12]
+        # summed row by row, so that equal vectors score the same to the last bit
+        scores = (self.rows[found] * query).sum(axis=1)
         best = np.argsort(-scores, kind="stable")[:k + 1]
         return found[best], scores[best]
 

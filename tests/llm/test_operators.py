@@ -159,6 +159,7 @@ def test_vectors(spark):
     draw = np.random.default_rng(5)
     base = draw.standard_normal((150, 16))
     rows = [(i, (base[i % 150] + 0.1 * draw.standard_normal(16)).tolist(), i % 3) for i in range(600)]
+    rows += [(600 + i, rows[i % 4][1], i % 4 % 3) for i in range(40)]
     odd = [(900, None, 1), (901, [0.0] * 16, 1), (902, [float("nan")] * 16, 1), (903, [None] * 16, 1), (904, rows[0][1], None)]
     data = spark.createDataFrame(rows + odd, "vec_id long, embedding array<float>, label int")
     units = np.float32([r[1] for r in rows]).astype(float)
@@ -167,7 +168,7 @@ def test_vectors(spark):
     np.fill_diagonal(cosines, 0)
     links = ((cosines >= 0.93) & (labels[:, None] == labels)).sum(axis=1)
     got = {r.vec_id: r for r in near_vectors(data, leaf=100, block=50).collect()}
-    found = np.array([got[i].n_links for i in range(600)])
+    found = np.array([got[i].n_links for i in range(len(rows))])
     assert (found <= links).all() and found.sum() >= 0.98 * links.sum() > 0
     assert all(got[i].n_links == 0 and got[i].kept for i, _, _ in odd)
     near = nearest_vectors(data, F.col("vec_id") % 50 == 0, block=200).collect()
