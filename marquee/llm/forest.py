@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.inputs import saved
+from marquee.llm.inputs import saved, shuffle_width
 from marquee.llm.links import group_roots, smallest_reachable
 from marquee.llm.vectors import comparable, unit_rows
 
@@ -159,7 +159,9 @@ def near_vectors(vectors: DataFrame, least: float = LEAST_COSINE, trees: int = T
                .withColumn("own", F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int"))
                .withColumn("other", other)
                .withColumn("first", F.least("own", "other")).withColumn("second", F.greatest("own", "other")))
-    found = saved(blocked.drop("other", "blocks").groupBy(*keys, "first", "second")
+    # a fixed number of partitions, since small leaves still cost time to compare
+    found = saved(blocked.drop("other", "blocks")
+                  .repartition(shuffle_width(spark), *keys, "first", "second").groupBy(*keys, "first", "second")
                   .applyInPandas(compare, "vec_id long, n_links long, root long"), "near-vectors")
     groups = smallest_reachable(found.select(F.col("vec_id").alias("a"), F.col("root").alias("b")))
     counts = found.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
