@@ -120,35 +120,30 @@ def similar_documents(docs: DataFrame, percent: int = LEAST_PERCENT, size: int =
     sizes = members.groupBy("pivot").agg(F.ceil(F.count("*") / block).cast("int").alias("parts"))
     members = saved(members.join(sizes, "pivot"), "members")
 
+    def candidate_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, ROWS):
+                part = batch.slice(at, ROWS)
+                sets = [s.tobytes() for s in shingle_sets(part.column(1), size)]
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sets, pa.binary())],
+                                                 names=["doc_id", "shingles"])
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (pivot, _), rows in _groups(batches):
+            ids = [row[2] for row in rows]
+            roots = link_block([np.frombuffer(row[4], dtype=U) for row in rows],
+                               np.array([row[3] for row in rows]), percent)
+            yield pa.RecordBatch.from_pydict({"pivot": pa.array([pivot] * len(ids), pa.int64()), "doc_id": ids,
+                                              "root": [ids[r] for r in roots]})
+
+    # texts are shuffled once, at any size, so that a run's cost grows in step with its input
+    wanted = members.select("doc_id").distinct()
+    sets = saved(docs.join(wanted.hint("merge"), "doc_id", "left_semi").select("doc_id", "text")
+                 .mapInArrow(candidate_sets, "doc_id long, shingles binary"), "candidate-sets")
+
     def compare(places: DataFrame) -> DataFrame:
         """Links within each part of each candidate group."""
-        listed = places.groupBy("doc_id").agg(F.collect_list(F.struct("pivot", "part", "asks")).alias("places"))
-
-        def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                batch = batch.filter(batch.column(2).is_valid())
-                for at in range(0, batch.num_rows, ROWS):
-                    part = batch.slice(at, ROWS)
-                    for doc_id, shingles, where in zip(part.column(0), shingle_sets(part.column(1), size),
-                                                       part.column(2)):
-                        n = len(where)
-                        yield pa.RecordBatch.from_arrays(
-                            [*where.values.flatten(), pa.repeat(doc_id, n),
-                             pa.array([shingles.tobytes()] * n, pa.binary())],
-                            names=["pivot", "part", "asks", "doc_id", "shingles"])
-
-        def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for (pivot, _), rows in _groups(batches):
-                ids = [row[2] for row in rows]
-                roots = link_block([np.frombuffer(row[4], dtype=U) for row in rows],
-                                   np.array([row[3] for row in rows]), percent)
-                yield pa.RecordBatch.from_pydict({"pivot": pa.array([pivot] * len(ids), pa.int64()), "doc_id": ids,
-                                                  "root": [ids[r] for r in roots]})
-
-        # texts are shuffled at any size, so that a run's cost grows in step with its input
-        rows = docs.join(listed.hint("merge"), "doc_id", "left").select("doc_id", "text", "places").mapInArrow(
-            collect, "pivot long, part int, asks boolean, doc_id long, shingles binary")
-        return (rows.select("pivot", "part", "doc_id", "asks", "shingles")
+        return (sets.join(places.hint("merge"), "doc_id").select("pivot", "part", "doc_id", "asks", "shingles")
                 .repartition(shuffle_width(docs.sparkSession), "pivot", "part")
                 .sortWithinPartitions("pivot", "part", "doc_id")
                 .mapInArrow(link, "pivot long, doc_id long, root long"))
