@@ -19,7 +19,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.llm.inputs import saved, small_parts
@@ -71,8 +71,9 @@ def repeated_spans(docs: DataFrame, size: int, read: Reader, sample: Sampler,
                     names=["doc_id", "key", "window", "at"])
 
     found = saved(docs.mapInArrow(samples, "doc_id long, key long, context long, low int, high int"), "samples")
-    several = found.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    found = saved(found.join(several, "key", "left_semi"), "shared-samples")
+    # written first, so that Spark can split a key with very many samples in the join
+    several = saved(found.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"), "shared-keys")
+    found = saved(found.join(several.hint("merge"), "key", "left_semi"), "shared-samples")
     contexts = saved(found.groupBy("key", "context").agg(
         F.min(F.struct("doc_id", "low", "high")).alias("first"), F.count("*").alias("n")), "contexts")
     shared = (found.join(contexts.where("n > 1").select("key", "context", "first"), ["key", "context"])
@@ -88,15 +89,12 @@ def repeated_spans(docs: DataFrame, size: int, read: Reader, sample: Sampler,
             .agg(F.collect_list(F.struct("low", "high", "key")).alias("todo")))
     single = (docs.join(todo, "doc_id", "left").select("doc_id", "text", "todo")
               .mapInArrow(windows, "doc_id long, key long, window long, at int"))
-    each = single.groupBy("key", "window")
+    # one shuffle both counts equal windows and marks them
+    equal = Window.partitionBy("key", "window")
     if earlier_only:
-        seen = (each.agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
-                .where("first_id < last_id").drop("last_id"))
+        hits = single.withColumn("first_id", F.min("doc_id").over(equal)).where("doc_id > first_id")
     else:
-        seen = each.agg(F.count("*").alias("n")).where("n > 1").drop("n")
-    hits = single.join(seen, ["key", "window"])
-    if earlier_only:
-        hits = hits.where("doc_id > first_id")
+        hits = single.withColumn("n", F.count("*").over(equal)).where("n > 1")
     spans = settled.select("doc_id", "low", "high").unionByName(
         hits.select("doc_id", F.col("at").alias("low"), F.col("at").alias("high")))
     return spans.groupBy("doc_id").agg(F.collect_list(F.struct("low", "high")).alias("spans"))
