@@ -1,8 +1,10 @@
 """Near-duplicate embeddings, found with a forest of random-projection trees.
 
-Each tree splits space again and again at the median of a random direction.
-Vectors close to a split go to both sides, so near pairs seldom part, and many
-different trees make it rarer still.  Vectors are compared only within leaves.
+Each tree splits space again and again across random directions.  Vectors close
+to a split go to both sides.  How close follows from how far apart linked vectors
+can be, so near pairs seldom part however dense a group is, and many different
+trees make it rarer still.  A node that a split would hardly thin out, such as one
+tight group, stays whole.  Vectors are compared only within leaves.
 """
 
 from __future__ import annotations
@@ -19,7 +21,11 @@ from marquee.llm.links import group_roots, smallest_reachable
 from marquee.llm.vectors import comparable, unit_rows
 
 TREES = 8
-SPILL = 0.12
+# width of the overlap at a split, in standard deviations of the farthest linked pair's projected distance
+OVERLAP = 1.5
+CUTS = np.linspace(0.2, 0.8, 13)
+# a split must leave at most this share of a node's pairs to compare
+WORTH = 0.9
 LEAF = 2_000
 BLOCK = 2_000
 PAIRS = 200_000
@@ -28,29 +34,49 @@ LEAST_COSINE = 0.93
 
 
 class Tree:
-    """Random splits of unit vectors, placed at a sample's medians.
+    """Random splits of unit vectors, placed by a sample.
 
     The nodes of a level are numbered from the left; node i splits into 2i and
-    2i + 1.  ``spill`` is the share of a node's sample on each side of the median
-    that goes both ways.
+    2i + 1, or moves to 2i as a whole.  ``gap`` is the largest distance of vectors
+    that should meet; on a random axis it shrinks by the root of the dimensions.
     """
 
-    def __init__(self, sample: np.ndarray, depth: int, seed: int, spill: float = SPILL):
+    def __init__(self, sample: np.ndarray, depth: int, seed: int, gap: float):
         draw = np.random.default_rng(seed)
-        self.axes = draw.standard_normal((depth, sample.shape[1]))
+        axes = draw.standard_normal((depth, sample.shape[1]))
+        self.axes = axes / np.linalg.norm(axes, axis=1, keepdims=True)
+        reach = OVERLAP / 2 * gap / np.sqrt(sample.shape[1])
         self.limits: list[np.ndarray] = []
         rows, nodes = np.arange(len(sample)), np.zeros(len(sample), dtype=np.int64)
         for level, axis in enumerate(self.axes):
             values = sample[rows] @ axis
             order = np.lexsort((values, nodes))
             cuts = np.searchsorted(nodes[order], np.arange((1 << level) + 1))
-            limits = np.zeros((1 << level, 2))
+            limits = np.full((1 << level, 2), np.inf)
             for node, (a, b) in enumerate(pairwise(cuts)):
                 if b > a:
-                    limits[node] = np.quantile(values[order[a:b]], [0.5 - spill, 0.5 + spill])
+                    limits[node] = self._limits(values[order[a:b]], reach)
             self.limits.append(limits)
             rows, nodes = self._step(rows, nodes, values, limits)
 
+    @property
+    def splits(self) -> bool:
+        return any(np.isfinite(limits).any() for limits in self.limits)
+
+    @staticmethod
+    def _limits(values: np.ndarray, reach: float) -> tuple[float, float]:
+        """Where the right side begins and the left side ends, for sorted values.
+
+        The cut is the one that leaves the fewest pairs, which passes beside dense
+        groups; infinite limits keep everything on the left.
+        """
+        cuts = np.quantile(values, CUTS)
+        left = np.searchsorted(values, cuts + reach, "right") / len(values)
+        right = 1 - np.searchsorted(values, cuts - reach, "left") / len(values)
+        pairs = left ** 2 + right ** 2
+        best = pairs.argmin()
+        return (cuts[best] - reach, cuts[best] + reach) if pairs[best] <= WORTH else (np.inf, np.inf)
+
     @staticmethod
     def _step(rows, nodes, values, limits):
         left, right = values <= limits[nodes, 1], values >= limits[nodes, 0]
@@ -128,16 +154,19 @@ def near_vectors(vectors: DataFrame, least: float = LEAST_COSINE, trees: int = T
                                               F.count("*").alias("copies"))
                  .select("first.*", *copy_key, "copies"), "different-vectors")
     n_rows = rows.count()
+    gap = float(np.sqrt(max(0.0, 2 - 2 * least)))
     fitted = rows.orderBy(F.xxhash64("vec_id")).limit(sample).select("embedding", "dims").toPandas()
     depth = max(0, int(np.ceil(np.log2(max(n_rows, 1) / leaf))))
     depth = min(depth, int(np.log2(len(fitted) // 50 + 1)))
-    forests = {int(dims): [Tree(unit_rows(group["embedding"]), depth, seed) for seed in range(trees)]
+    forests = {int(dims): [Tree(unit_rows(group["embedding"]), depth, seed, gap) for seed in range(trees)]
                for dims, group in fitted.groupby("dims")}
+    # a tree without any split compares all pairs by itself
+    forests = {dims: next(([tree] for tree in forest if not tree.splits), forest) for dims, forest in forests.items()}
     known = spark.sparkContext.broadcast(forests)
 
     def forest(dims: int) -> list[Tree]:
         # a length that the sample missed is rare: its vectors share one leaf
-        return known.value.get(dims) or [Tree(np.zeros((1, dims)), 0, 0)]
+        return known.value.get(dims) or [Tree(np.zeros((1, dims)), 0, 0, gap)]
 
     def place(frames):
         for frame in frames:

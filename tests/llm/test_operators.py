@@ -176,3 +176,18 @@ def test_vectors(spark):
     hits = sum(r.vec_id in best[r.query_id] or r.vec_id == 904 for r in near if r.query_id in best)
     assert hits >= 0.9 * 5 * len(best)
     assert near_vectors(data.limit(0)).count() == 0 and nearest_vectors(data.limit(0), F.lit(True)).count() == 0
+
+
+def test_all_links_of_a_large_tight_group(spark):
+    draw = np.random.default_rng(11)
+    centre = draw.standard_normal(16)
+    tight = centre / np.linalg.norm(centre) + 0.25 / 4 * draw.standard_normal((2_000, 16))
+    vectors = np.float32(np.vstack([tight, draw.standard_normal((1_200, 16))]))
+    data = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(vectors)],
+                                 "vec_id long, embedding array<float>, label int")
+    units = vectors.astype(float)
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    links = (units @ units.T >= 0.93).sum(axis=1) - 1
+    got = {r.vec_id: r.n_links for r in near_vectors(data, leaf=50, block=500).collect()}
+    found = np.array([got[i] for i in range(len(vectors))])
+    assert (found <= links).all() and found.sum() >= 0.999 * links.sum() > 1_000_000
