@@ -86,6 +86,28 @@ def link_block(sets: list[np.ndarray], asks: np.ndarray, percent: int) -> np.nda
     return group_roots(len(sets), a, b)
 
 
+def loose_pairs(links: DataFrame, block: int) -> DataFrame:
+    """Pairs of blocks in which a split group's loose documents meet all of its others.
+
+    ``links`` has pivot, doc_id and root; a document is loose if its root is not the
+    pivot.  Loose and settled documents have blocks of their own of about ``block``
+    rows.  Returns pivot, part (a pair with at least one loose block), doc_id and
+    asks, which is true for loose documents.
+    """
+    others = links.where("doc_id != pivot").select("pivot", "doc_id", (F.col("root") != F.col("pivot")).alias("asks"))
+    blocks = lambda asks: F.ceil(F.count_if(asks) / block).cast("long")
+    cuts = (others.groupBy("pivot").agg(F.count("*").alias("n"), blocks(F.col("asks")).alias("loose"),
+                                        blocks(~F.col("asks")).alias("settled"))
+            .where((F.col("n") >= block) & (F.col("loose") > 0)).drop("n"))
+    total, hashed = F.col("loose") + F.col("settled"), F.xxhash64("doc_id")
+    own = F.when(F.col("asks"), F.pmod(hashed, "loose")).otherwise(
+        F.col("loose") + F.pmod(hashed, F.greatest("settled", F.lit(1))))
+    met = F.sequence(F.lit(0).cast("long"), F.when(F.col("asks"), total).otherwise(F.col("loose")) - 1)
+    return (others.join(cuts, "pivot").withColumn("own", own).withColumn("met", F.explode(met))
+            .select("pivot", (F.least("own", "met") * total + F.greatest("own", "met")).alias("part"),
+                    "doc_id", "asks"))
+
+
 def similar_documents(docs: DataFrame, percent: int = LEAST_PERCENT, size: int = SHINGLE,
                       block: int = BLOCK) -> DataFrame:
     """Groups of similar documents: doc_id, n_shingles and component_id.
@@ -95,7 +117,8 @@ def similar_documents(docs: DataFrame, percent: int = LEAST_PERCENT, size: int =
     the smallest doc_id that links reach.  Only A-Z is lower-cased.  Texts
     without words have no shingles and link with nothing.  Documents with equal sets stand in for
     each other.  A candidate group larger than ``block`` is split; its first document goes
-    to every part, and documents that do not connect to it there meet all parts.
+    to every part.  Documents that do not connect to it there are cut into blocks, and each
+    block meets every other block and part in a task of its own.
     """
     docs = docs.select("doc_id", "text")
 
@@ -152,16 +175,8 @@ def similar_documents(docs: DataFrame, percent: int = LEAST_PERCENT, size: int =
         F.array(F.pmod(F.xxhash64("doc_id"), "parts").cast("int")))
     placed = members.select("pivot", "doc_id", F.explode(own).alias("part"), "parts")
     links = saved(compare(placed.select("pivot", "part", "doc_id", F.lit(True).alias("asks"))), "similar")
-    loose = (links.where("root != pivot").join(members.where("parts > 1"), ["pivot", "doc_id"])
-             .select("pivot", "doc_id", "parts"))
-    found = links
-    if not loose.isEmpty():
-        everywhere = loose.select("pivot", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
-                                  "doc_id", F.lit(True).alias("asks"))
-        wide = placed.join(loose.select("pivot").distinct(), "pivot").select(
-            "pivot", "part", "doc_id", F.lit(False).alias("asks")).unionByName(everywhere)
-        wide = wide.groupBy("pivot", "part", "doc_id").agg(F.max("asks").alias("asks"))
-        found = links.unionByName(compare(wide))
+    loose = loose_pairs(links, block)
+    found = links if loose.isEmpty() else links.unionByName(compare(loose))
     joined = (found.select(F.col("doc_id").alias("a"), F.col("root").alias("b"))
               .unionByName(copies.select(F.col("doc_id").alias("a"), F.col("first_id").alias("b"))))
     components = smallest_reachable(joined).withColumnRenamed("id", "doc_id")

@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from marquee.llm import chunked_bpe, quality
+from marquee.llm import chunked_bpe, quality, shingle_join
 from marquee.llm.archives import read_archives, write_archives
 from marquee.llm.byte_repeats import drop_repeated_bytes
 from marquee.llm.curriculum import mix_sources, mixed_documents
@@ -191,3 +191,21 @@ def test_all_links_of_a_large_tight_group(spark):
     got = {r.vec_id: r.n_links for r in near_vectors(data, leaf=50, block=500).collect()}
     found = np.array([got[i] for i in range(len(vectors))])
     assert (found <= links).all() and found.sum() >= 0.999 * links.sum() > 1_000_000
+
+
+def test_documents_of_one_template_meet_in_small_blocks(spark, monkeypatch):
+    draw = random.Random(2)
+    some = lambda n: " ".join(f"w{draw.randrange(10 ** 9)}" for _ in range(n))
+    template = some(100)
+    texts = [f"{template} {some(12)}" for _ in range(300)]
+    texts += [f"{text} more" for text in texts[200:220]]
+    link_block = shingle_join.link_block
+
+    def small_block(sets, asks, percent):
+        assert len(sets) <= 100
+        return link_block(sets, asks, percent)
+
+    monkeypatch.setattr(shingle_join, "link_block", small_block)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in similar_documents(docs, block=20).collect()}
+    assert got == {i: i - 100 if i >= 300 else i for i in range(320)}
