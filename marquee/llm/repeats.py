@@ -19,7 +19,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.inputs import saved, small_parts
@@ -87,14 +87,18 @@ def repeated_spans(docs: DataFrame, size: int, read: Reader, sample: Sampler,
     mixed = contexts.groupBy("key").agg(F.count("*").alias("kinds")).where("kinds > 1").select("key")
     todo = (open_ones.join(mixed, "key").groupBy("doc_id")
             .agg(F.collect_list(F.struct("low", "high", "key")).alias("todo")))
-    single = (docs.join(todo, "doc_id", "left").select("doc_id", "text", "todo")
-              .mapInArrow(windows, "doc_id long, key long, window long, at int"))
-    # one shuffle both counts equal windows and marks them
-    equal = Window.partitionBy("key", "window")
+    single = saved(docs.join(todo, "doc_id", "left").select("doc_id", "text", "todo")
+                   .mapInArrow(windows, "doc_id long, key long, window long, at int"), "windows")
+    # copies are combined before the shuffle, and Spark can split a window with very many in the join
+    each = single.groupBy("key", "window")
     if earlier_only:
-        hits = single.withColumn("first_id", F.min("doc_id").over(equal)).where("doc_id > first_id")
+        seen = (each.agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
+                .where("first_id < last_id").drop("last_id"))
     else:
-        hits = single.withColumn("n", F.count("*").over(equal)).where("n > 1")
+        seen = each.agg(F.count("*").alias("n")).where("n > 1").drop("n")
+    hits = single.join(saved(seen, "repeated-windows"), ["key", "window"])
+    if earlier_only:
+        hits = hits.where("doc_id > first_id")
     spans = settled.select("doc_id", "low", "high").unionByName(
         hits.select("doc_id", F.col("at").alias("low"), F.col("at").alias("high")))
     return spans.groupBy("doc_id").agg(F.collect_list(F.struct("low", "high")).alias("spans"))

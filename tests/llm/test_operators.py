@@ -209,3 +209,9 @@ def test_documents_of_one_template_meet_in_small_blocks(spark, monkeypatch):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = {r.doc_id: r.component_id for r in similar_documents(docs, block=20).collect()}
     assert got == {i: i - 100 if i >= 300 else i for i in range(320)}
+
+
+@pytest.mark.parametrize("remove", [drop_repeated_passages, drop_repeated_bytes])
+def test_copies_of_a_window_are_not_gathered_in_one_task(docs, remove):
+    plan = remove(docs)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" in plan and "Window [" not in plan
