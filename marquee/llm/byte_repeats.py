@@ -1,10 +1,9 @@
-"""Removal of byte strings that occur more than once, by sorting suffixes on prefix hashes.
+"""Removal of byte strings that occur more than once, by hashes of sampled suffixes.
 
-Prefix hashes compare any two suffixes up to any length at once.  Suffixes are
-sampled so that every window holds one; Spark sorts and groups them by the
-hash of their first bytes, and equal neighbours are extended by further hashes:
-first of all bytes that their windows cover, then, where these differ, of single
-windows.
+Prefix hashes give the hash of any range of bytes at once.  Suffixes are sampled
+so that every window holds one, and grouped by the hash of their first bytes.
+Within a group, hashes of all bytes that their windows cover are compared, then,
+where these differ, hashes of single windows.  The bytes themselves are not compared.
 """
 
 from __future__ import annotations
