@@ -2,14 +2,15 @@
 
 Several global orders of all shingles exist, each by another hash.  Similar
 sets mostly begin with the same shingle under any one order.  A candidate group
-shares its first shingle under each of ``TOGETHER`` orders at once, and there are ``GROUPS``
-such tests; a pair at the least similarity fails all of them with a
-probability of about 5e-10.  Whole sets then verify the candidates.
+shares its first shingle under each of ``TOGETHER`` orders at once, and there are so many
+such tests that a pair at the least similarity fails all of them with a
+probability of at most ``MISSED``.  Whole sets then verify the candidates.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
@@ -22,10 +23,9 @@ from marquee.llm.words import LOWER_CODES, U, hash_words, mix, prefix_hashes, ra
 
 SHINGLE = 3
 LEAST_PERCENT = 90
-TOGETHER, GROUPS = 4, 20
+TOGETHER, LEAST_GROUPS, MISSED = 4, 20, 6e-10
 BLOCK = 500
 COLUMNS = 4096
-ORDERS = mix(np.arange(1, TOGETHER * GROUPS + 1, dtype=U)) | U(1)
 ROWS = 500
 
 
@@ -41,13 +41,23 @@ def shingle_sets(column: pa.Array, size: int = SHINGLE) -> Iterator[np.ndarray]:
             yield np.unique(range_hashes(prefix_hashes(hashes[a:b]), begin, np.minimum(begin + size, b - a)))
 
 
-def first_shingles(shingles: np.ndarray) -> np.ndarray:
+def group_count(percent: int) -> int:
+    """How many groups of orders find a pair at this similarity, but for the odds of ``MISSED``."""
+    alike = min(percent, LEAST_PERCENT) / 100
+    return max(LEAST_GROUPS, ceil(log(MISSED) / log(1 - alike ** TOGETHER)))
+
+
+def shingle_orders(groups: int) -> np.ndarray:
+    return mix(np.arange(1, TOGETHER * groups + 1, dtype=U)) | U(1)
+
+
+def first_shingles(shingles: np.ndarray, orders: np.ndarray) -> np.ndarray:
     """Keys of a set: for each group of orders, the first shingles under all of them."""
-    least = np.full(len(ORDERS), ~U(0))
+    least = np.full(len(orders), ~U(0))
     for at in range(0, len(shingles), 10_000):
-        least = np.minimum(least, (shingles[at:at + 10_000, None] * ORDERS).min(axis=0))
-    keys = np.arange(GROUPS, dtype=U)
-    for column in least.reshape(GROUPS, TOGETHER).T:
+        least = np.minimum(least, (shingles[at:at + 10_000, None] * orders).min(axis=0))
+    keys = np.arange(len(orders) // TOGETHER, dtype=U)
+    for column in least.reshape(-1, TOGETHER).T:
         keys = mix(keys ^ column)
     return keys
 
@@ -121,6 +131,7 @@ def similar_documents(docs: DataFrame, percent: int = LEAST_PERCENT, size: int =
     block meets every other block and part in a task of its own.
     """
     docs = docs.select("doc_id", "text")
+    orders = shingle_orders(group_count(percent))
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -130,7 +141,7 @@ def similar_documents(docs: DataFrame, percent: int = LEAST_PERCENT, size: int =
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": part.column(0), "n_shingles": [len(s) for s in sets],
                     "set_key": [mix(s).sum().astype(np.int64) for s in sets],
-                    "keys": [first_shingles(s).astype(np.int64) if len(s) else None for s in sets]})
+                    "keys": [first_shingles(s, orders).astype(np.int64) if len(s) else None for s in sets]})
 
     sketches = saved(docs.mapInArrow(
         sketch, "doc_id long, n_shingles long, set_key long, keys array<long>"), "sketches")

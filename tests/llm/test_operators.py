@@ -215,3 +215,10 @@ def test_documents_of_one_template_meet_in_small_blocks(spark, monkeypatch):
 def test_copies_of_a_window_are_not_gathered_in_one_task(docs, remove):
     plan = remove(docs)._jdf.queryExecution().optimizedPlan().toString()
     assert "Join" in plan and "Window [" not in plan
+
+
+@pytest.mark.parametrize("percent", [60, 80, 90, 100])
+def test_similar_pairs_are_missed_as_seldom_at_any_threshold(percent):
+    keys = shingle_join.first_shingles(np.arange(1, 50, dtype=np.uint64),
+                                       shingle_join.shingle_orders(shingle_join.group_count(percent)))
+    assert (1 - (percent / 100) ** shingle_join.TOGETHER) ** len(keys) < 1e-9
