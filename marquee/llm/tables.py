@@ -13,7 +13,9 @@ from marquee.llm.forest import near_vectors
 from marquee.llm.inputs import read_table, tokenizer_file
 from marquee.llm.neighbours import nearest_vectors
 from marquee.llm.quality import labelled_sample, score_quality, train
+from marquee.llm.resampling import resample
 from marquee.llm.shingle_join import similar_documents
+from marquee.llm.token_counts import count_tokens
 from marquee.llm.token_files import read_token_files, write_token_files
 from marquee.llm.word_repeats import drop_repeated_passages
 
@@ -77,3 +79,15 @@ def byte_removal(spark: SparkSession, folder: str) -> DataFrame:
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of all documents whose three-word shingles are at least 90 % the same."""
     return similar_documents(read_table(spark, folder, "documents", ["doc_id", "text"]))
+
+
+def target_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores of all documents by likeness to the benchmark texts, and the twentieth drawn by them."""
+    docs = read_table(spark, folder, "documents", ["doc_id", "text"])
+    return resample(docs, read_table(spark, folder, "benchmark", ["text"]))
+
+
+def token_counts(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """Bytes and tokens of all documents, and which exceed a context of 512 tokens."""
+    docs = read_table(spark, folder, "documents", ["doc_id", "text"])
+    return count_tokens(docs, tokenizer or tokenizer_file("byte_bpe_50k.json"))
