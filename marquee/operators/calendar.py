@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions import monday_on_or_before, target_date_text
+from marquee.operators.ranking import number_rows
 
 STEP_DAYS = 7
 
@@ -66,3 +67,21 @@ def missing_requests(calendar: DataFrame, parsed_pages: DataFrame) -> DataFrame:
     return (calendar.select(*req).join(attempts, req, "left")
             .filter(F.coalesce(F.col("_usable"), F.lit(0)) == 0)
             .select(*req, F.coalesce(F.col("attempts"), F.lit(0)).cast("bigint").alias("attempts")))
+
+
+def open_calls(calendar: DataFrame, charted: DataFrame, codes: DataFrame, known: DataFrame) -> DataFrame:
+    """Calls without an answer yet: chart requests not in ``charted``, codes not in ``known``."""
+    request = ["area_code", "request_date"]
+    weekly = calendar.select(*request).join(charted.select(*request), request, "left_anti")
+    detail = (codes.select("movie_code").where("movie_code != ''").distinct()
+              .join(known.select("movie_code"), "movie_code", "left_anti"))
+    return (weekly.withColumn("kind", F.lit("weekly"))
+            .unionByName(detail.withColumn("kind", F.lit("detail")), allowMissingColumns=True))
+
+
+def daily_plan(calls: DataFrame, limit: int) -> DataFrame:
+    """Calls numbered in the order to make them, ``limit`` a day: charts by date and area, then details."""
+    order = [F.desc("kind"), F.asc("request_date"), F.asc("area_code"), F.asc("movie_code")]
+    return (number_rows(calls, by=[], order=order)
+            .select(F.col("rank").cast("long").alias("call_no"), F.ceil(F.col("rank") / limit).cast("int").alias("day"),
+                    "kind", "area_code", "request_date", "movie_code"))

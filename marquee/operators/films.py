@@ -20,11 +20,18 @@ def counted_weeks(stored: DataFrame, page_rows: DataFrame) -> DataFrame:
     fetch, the largest audience and sales.  Rows without a readable week are left out.
     """
     rows = (combined_fact_rows(stored, page_rows).where("week_start is not null")
-            .select(*FILM_WEEK, "title", "audience", "sales", "request_date", "pos", "_src", "_ts",
+            .select(*FILM_WEEK, "title", "audience", "sales", "screens", "request_date", "pos", "_src", "_ts",
                     (-F.col("audience")).alias("_less_audience"), (-F.col("sales")).alias("_less_sales")))
-    order = ["request_date", "pos", "_src", "_ts", "_less_audience", "_less_sales", "title"]
+    order = ["request_date", "pos", "_src", "_ts", "_less_audience", "_less_sales", "title", "screens"]
     return (first_per_key(rows, FILM_WEEK, [(name, False) for name in order])
-            .select(*FILM_WEEK, "title", "audience", "sales"))
+            .select(*FILM_WEEK, "title", "audience", "sales", "screens"))
+
+
+def usual_titles(weeks: DataFrame) -> DataFrame:
+    """Each film's most frequent spelling over its counted weeks; ties: the smallest."""
+    return (weeks.groupBy("movie_code", "title").agg((-F.count("*")).alias("less"))
+            .groupBy("movie_code").agg(F.min(F.struct("less", "title")).alias("most"))
+            .select("movie_code", "most.title"))
 
 
 def film_runs(weeks: DataFrame) -> DataFrame:
@@ -42,15 +49,35 @@ def film_runs(weeks: DataFrame) -> DataFrame:
         F.min_by("audience", "week_start").alias("opening_audience"),
         F.min(F.struct((-F.col("audience")).alias("less"), "week_start")).alias("peak"))
     areas = weeks.select("movie_code", "area_code").distinct().groupBy("movie_code").agg(F.count("*").alias("areas"))
-    titles = (weeks.groupBy("movie_code", "title").agg((-F.count("*")).alias("less"))
-              .groupBy("movie_code").agg(F.min(F.struct("less", "title")).alias("most")))
-    return (runs.join(areas, "movie_code").join(titles, "movie_code")
-            .select("movie_code", F.col("most.title").alias("title"), "first_week", "last_week", "weeks", "areas",
+    return (runs.join(areas, "movie_code").join(usual_titles(weeks), "movie_code")
+            .select("movie_code", "title", "first_week", "last_week", "weeks", "areas",
                     "audience", "sales", "opening_audience", F.col("peak.week_start").alias("peak_week"),
                     (-F.col("peak.less")).alias("peak_audience"),
                     F.try_divide(F.col("audience").cast("double"), F.col("opening_audience")).alias("legs")))
 
 
+def weekly_chart(weeks: DataFrame) -> DataFrame:
+    """Every week's films over all areas by audience, with last week's rank and the film's run so far.
+
+    ``weeks`` are :func:`counted_weeks`; it is read twice.  Areas are summed first, so
+    the numbering sees one row per film and week.  Ties go by title, then code.
+    """
+    films = (weeks.groupBy("week_start", "movie_code")
+             .agg(*[F.sum(name).alias(name) for name in ("audience", "sales", "screens")], F.count("*").alias("areas"))
+             .join(usual_titles(weeks), "movie_code"))
+    chart = Window.partitionBy("week_start").orderBy(F.desc("audience"), "title", "movie_code")
+    run = Window.partitionBy("movie_code").orderBy("week_start")
+    before = F.when(F.lag("week_start").over(run) == F.date_sub("week_start", 7),
+                    F.lag(F.struct("rank", "audience")).over(run))
+    return (films.withColumn("rank", F.row_number().over(chart)).withColumn("before", before)
+            .select("week_start", "rank", "movie_code", "title", "audience", "sales", "screens", "areas",
+                    F.col("before.rank").alias("last_rank"),
+                    (F.try_divide(F.col("audience").cast("double"), F.col("before.audience")) - 1)
+                    .alias("audience_change"),
+                    F.row_number().over(run).cast("long").alias("weeks"),
+                    F.sum("audience").over(run).alias("audience_to_date")))
+
+
 def weekly_drift(weeks: DataFrame, before: dt.date) -> float:
     """Median change of log audience from one charted week to the next, up to ``before``.
 

@@ -40,22 +40,19 @@ def audience_cum_drops(facts: DataFrame) -> DataFrame:
                     (F.col("prev_cum") - F.col("audience_cum")).alias("drop")))
 
 
-def duplicate_fetches(parsed_pages: DataFrame, chosen: DataFrame) -> DataFrame:
-    """Requests fetched two or more times, how many copies are usable and distinct.
+def duplicate_fetches(parsed_pages: DataFrame) -> DataFrame:
+    """Requests fetched two or more times: usable and distinct copies, and the page a load uses.
 
-    Counting is done on narrow columns first; only the pages of repeated
-    requests are then compared body by body, so the large bodies of the
-    single-fetch majority are never shuffled.
+    Bodies are compared by digest in one aggregate, so each is decoded once
+    and none is shuffled.
     """
-    req = ["area_code", "request_date"]
-    counts = (parsed_pages.groupBy(*req)
-              .agg(F.count(F.lit(1)).alias("fetches"),
-                   F.count_if(F.col("reason").isNull()).alias("usable"))
-              .filter(F.col("fetches") >= 2))
-    repeated = parsed_pages.select(*req, "body").join(counts.select(*req), req, "left_semi")
-    bodies = repeated.groupBy(*req).agg(F.countDistinct("body").alias("distinct_bodies"))
-    picked = chosen.select(*req, F.col("page_id").alias("chosen_page_id"))
-    return (counts.join(bodies, req, "left").join(picked, req, "left")
-            .select(*req, "fetches", "usable",
-                    F.coalesce("distinct_bodies", F.lit(0)).cast("bigint").alias("distinct_bodies"),
-                    "chosen_page_id"))
+    usable = F.col("reason").isNull()
+    return (parsed_pages.select("area_code", "request_date", "reason", "fetched_at", "page_id",
+                                F.sha2("body", 256).alias("digest"))
+            .groupBy("area_code", "request_date")
+            .agg(F.count("*").alias("fetches"), F.count_if(usable).alias("usable"),
+                 F.count_distinct("digest").alias("distinct_bodies"),
+                 F.min(F.when(usable, F.struct("fetched_at", "page_id"))).alias("chosen"))
+            .where("fetches >= 2")
+            .select("area_code", "request_date", "fetches", "usable", "distinct_bodies",
+                    F.col("chosen.page_id").alias("chosen_page_id")))

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marquee.functions import month_length as days_in_month
 from marquee.functions import range_end, range_start
@@ -11,6 +15,7 @@ from marquee.operators import calendar, dedup, quality, rollup, sketches
 from marquee.operators.relational import known_rows, new_rows
 from marquee.plans import inputs
 from marquee.schemas import FACT_COLUMNS
+from marquee.session import fresh_dir
 from marquee.sources import detail_pages as detail_src
 from marquee.sources import tables
 from marquee.sources import weekly_pages as page_src
@@ -110,10 +115,30 @@ def missing_requests(spark: SparkSession, folder: str) -> DataFrame:
     return calendar.missing_requests(cal, inputs.page_batch(spark, folder).parsed)
 
 
+def fetch_plan(spark: SparkSession, folder: str, first: dt.date = dt.date(2019, 1, 1),
+               last: dt.date = dt.date(2024, 9, 30), limit: int = 3000) -> DataFrame:
+    """Every call still to make for a complete chart history and movie dimension, day by day.
+
+    A chart is complete if its request is stored or has a usable page, a movie if
+    the dimension holds its code.  ``limit`` is the source's daily number of calls.
+    """
+    facts = tables.weekly_facts(spark, folder)
+    batch = page_src.PageBatch(tables.weekly_pages(spark, folder), below=fresh_dir(spark, "plan"))
+    request = ["area_code", "request_date"]
+    areas = facts.select("area_code").unionByName(batch.parsed.select("area_code")).distinct()
+    months = reduce(DataFrame.unionByName, [calendar.request_calendar(areas, year, range(1, 13))
+                                            for year in range(first.year, last.year + 1)])
+    codes = reduce(DataFrame.unionByName, [df.select("movie_code") for df in (
+        facts, tables.quarter_totals(spark, folder), tables.running_totals(spark, folder), batch.rows)])
+    calls = calendar.open_calls(months.where(F.col("request_date").between(first, last)),
+                                facts.select(*request).unionByName(batch.usable.select(*request)).distinct(),
+                                codes, inputs.movie_dimension(spark, folder))
+    return calendar.daily_plan(calls, limit)
+
+
 def duplicate_fetches(spark: SparkSession, folder: str) -> DataFrame:
     """Requests fetched more than once, with usable and distinct copies and the one used."""
-    batch = inputs.page_batch(spark, folder)
-    return quality.duplicate_fetches(batch.parsed, batch.chosen)
+    return quality.duplicate_fetches(page_src.parse_pages(tables.weekly_pages(spark, folder)))
 
 
 def known_titles(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,6 +24,11 @@ def film_runs(spark: SparkSession, folder: str) -> DataFrame:
     return films.film_runs(_weeks(spark, folder))
 
 
+def weekly_chart(spark: SparkSession, folder: str) -> DataFrame:
+    """Each week's chart over all areas, with changes from the week before."""
+    return films.weekly_chart(_weeks(spark, folder))
+
+
 def audience_forecast(spark: SparkSession, folder: str, start: dt.date = FORECAST_START) -> DataFrame:
     """Each charted film's audience in the following week, per area, to plan screens by."""
     return films.next_week_audience(_weeks(spark, folder), start)

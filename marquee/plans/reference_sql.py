@@ -673,6 +673,80 @@ FROM w JOIN spelling s ON s.movie_code = w.movie_code AND s.place = 1
   JOIN per_week p ON p.movie_code = w.movie_code AND p.place = 1
 GROUP BY w.movie_code"""
 
+# Each week's chart over all areas.
+WEEKLY_CHART = f"""
+WITH runs AS ({FILM_RUNS}), {PAGES}, all_rows AS (
+  SELECT {FACT_COLS}, 0 AS src, loaded_at AS ts FROM weekly_facts
+  UNION ALL
+  SELECT {FACT_COLS}, 1 AS src, fetched_at AS ts FROM page_rows
+), w AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY area_code, movie_code, week_start
+      ORDER BY request_date, pos, src, ts, audience DESC, sales DESC, title, screens) AS rn
+    FROM all_rows WHERE week_start IS NOT NULL) WHERE rn = 1
+), films AS (
+  SELECT w.week_start, w.movie_code, r.title, CAST(sum(w.audience) AS BIGINT) AS audience,
+         CAST(sum(w.sales) AS BIGINT) AS sales, CAST(sum(screens) AS BIGINT) AS screens,
+         count(DISTINCT area_code) AS areas
+  FROM w JOIN runs r USING (movie_code) GROUP BY ALL
+), ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY week_start ORDER BY audience DESC, title, movie_code) AS INTEGER) AS rank
+  FROM films
+)
+SELECT a.week_start, a.rank, a.movie_code, a.title, a.audience, a.sales, a.screens, a.areas,
+       b.rank AS last_rank, a.audience / nullif(b.audience, 0) - 1 AS audience_change,
+       (SELECT count(*) FROM films f WHERE f.movie_code = a.movie_code AND f.week_start <= a.week_start) AS weeks,
+       (SELECT CAST(sum(audience) AS BIGINT) FROM films f
+        WHERE f.movie_code = a.movie_code AND f.week_start <= a.week_start) AS audience_to_date
+FROM ranked a LEFT JOIN ranked b ON b.movie_code = a.movie_code AND b.week_start = a.week_start - 7"""
+
+# Stored weeks against the entry fetched last, retries included.
+CORRECT_WEEKLY_FACTS = f"""
+WITH {PAGES.replace("JOIN chosen c USING (page_id)", "")}, stored AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY area_code, year, quarter, week_start, title
+                                 ORDER BY request_date, pos, loaded_at, open_date NULLS LAST, audience_cum NULLS LAST,
+                                          movie_code, audience, sales, screens, show_range) AS rn
+    FROM weekly_facts) WHERE rn = 1
+), newest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY area_code, week_start, movie_code
+                                 ORDER BY fetched_at DESC, page_id DESC, pos) AS place
+    FROM page_rows WHERE week_start IS NOT NULL) WHERE place = 1
+)
+SELECT s.area_code, s.year, s.quarter, s.week_start, s.title, s.movie_code, n.page_id, n.audience,
+       coalesce(n.audience_cum, s.audience_cum) AS audience_cum, n.sales, n.screens,
+       s.audience AS old_audience, s.audience_cum AS old_audience_cum, s.sales AS old_sales, s.screens AS old_screens,
+       (n.audience, coalesce(n.audience_cum, s.audience_cum, -1), n.sales, n.screens)
+         <> (s.audience, coalesce(s.audience_cum, -1), s.sales, s.screens) AS changed
+FROM stored s JOIN newest n ON n.area_code = s.area_code AND n.week_start = s.week_start
+  AND n.movie_code = s.movie_code AND n.fetched_at > s.loaded_at"""
+
+# Calls still to make, 3,000 a day.
+FETCH_PLAN = f"""
+WITH {PAGES}, {DETAILS}, days AS (
+  SELECT CAST(d AS DATE) AS request_date
+  FROM generate_series(DATE '2019-01-01', DATE '2024-09-30', INTERVAL 1 DAY) AS s(d)
+  WHERE day(d) IN (1, 8, 15, 22, 29) AND CAST(d AS DATE) <> last_day(CAST(d AS DATE))
+), areas AS (
+  SELECT area_code FROM weekly_pages UNION SELECT area_code FROM weekly_facts
+), codes AS (
+  SELECT movie_code FROM weekly_facts UNION SELECT movie_code FROM quarter_totals
+  UNION SELECT movie_code FROM running_totals UNION SELECT movie_code FROM page_rows
+), calls AS (
+  SELECT 0 AS turn, 'weekly' AS kind, area_code, request_date, CAST(NULL AS VARCHAR) AS movie_code
+  FROM areas CROSS JOIN days
+  WHERE (area_code, request_date) NOT IN (SELECT (area_code, request_date) FROM weekly_facts)
+    AND (area_code, request_date) NOT IN (SELECT (area_code, request_date) FROM usable)
+  UNION ALL
+  SELECT 1, 'detail', NULL, NULL, movie_code FROM codes
+  WHERE movie_code <> '' AND movie_code NOT IN (SELECT movie_code FROM detail_records)
+), numbered AS (
+  SELECT *, row_number() OVER (ORDER BY turn, request_date, area_code, movie_code) AS call_no FROM calls
+)
+SELECT call_no, CAST((call_no + 2999) // 3000 AS INTEGER) AS day, kind, area_code, request_date, movie_code
+FROM numbered"""
+
 # New weeks folded into the running year's totals.
 UPDATE_RUNNING_TOTALS = f"""
 WITH {PAGES}, stored AS (
@@ -729,6 +803,7 @@ def reference_sql() -> dict[str, str]:
              "detail_quarantine", "detail_json_source", "explode_genres", "genre_lookup",
              "genre_counts", "codes_without_detail", "stream_period_totals",
              "stream_quarter_ranking", "stream_payload_quarantine", "stream_genre_counts",
-             "area_share", "film_runs", "update_running_totals"]
+             "area_share", "film_runs", "update_running_totals", "weekly_chart", "correct_weekly_facts",
+             "fetch_plan"]
     g = globals()
     return {name: g[name.upper()] for name in names}

@@ -60,6 +60,12 @@ TOTALS_COLUMNS = ["area_code", "year", "quarter", "title", "movie_code", "open_d
                   "audience", "audience_cum", "sales", "screens", "show_range",
                   "first_week", "last_week"]
 
+TOTALS = struct(*zip(TOTALS_COLUMNS, [S, I, I, S, S, D, L, L, L, L, S, D, D]))
+REJECTS = struct(("page_id", L), ("area_code", S), ("request_date", D), ("pos", I), ("reason", S),
+                 ("year", I), ("quarter", I))
+RANKING = struct(("area_code", S), ("year", I), ("quarter", I), ("rank", I), ("title", S), ("open_date", D),
+                 ("audience", L), ("audience_text", S))
+
 PERIOD = ["year", "quarter"]
 AREA_PERIOD = ["area_code", "year", "quarter"]
 AREA_PERIOD_TITLE = ["area_code", "year", "quarter", "title"]

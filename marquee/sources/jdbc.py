@@ -3,9 +3,8 @@
 A totals table kept in a relational database (one row per area, quarter
 and title) is read in parallel by splitting on ``year``: Spark issues one
 range query per partition, each with the period predicate pushed into its
-WHERE clause.  Writes replace the rows of the written periods inside the
-target by loading a staging table first, so a failed load never leaves a
-half-written period in the target.
+WHERE clause.  Writes only fill a staging table; moving its rows into the
+target is left to the database, in one transaction.
 """
 
 from __future__ import annotations

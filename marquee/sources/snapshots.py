@@ -2,10 +2,9 @@
 
 A snapshot is a complete write into a new folder; Spark's commit protocol
 writes ``_SUCCESS`` only after every task has committed, so a folder without
-it is never read.  Readers take the newest complete snapshot.  Partitioned
-tables are rewritten with dynamic partition overwrite, which replaces only
-the partitions present in the written rows and leaves every other partition
-as it was.
+it is never read.  Readers take the newest complete snapshot.  A dynamic
+partition overwrite replaces only the partitions present in the written rows, but
+deletes the old ones first; tables with readers are kept as in ``periods`` instead.
 """
 
 from __future__ import annotations
@@ -20,24 +19,17 @@ from pyspark.sql.types import StructType
 SUCCESS = "_SUCCESS"
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
+    fs, p = file_system(spark, path)
     return bool(fs.exists(p))
 
 
-def has_partitions(spark: SparkSession, path: str) -> bool:
-    """Whether a partitioned table folder holds at least one partition."""
-    fs, p = _fs(spark, path)
-    return bool(fs.exists(p)) and any(s.isDirectory() and "=" in s.getPath().getName()
-                                      for s in fs.listStatus(p))
-
-
 def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path.rstrip('/')}/{SUCCESS}")
 
@@ -56,9 +48,14 @@ def write_snapshot(df: DataFrame, root: str, partition_by: Sequence[str] = ()) -
     return path
 
 
+def write_and_read(df: DataFrame, root: str) -> DataFrame:
+    """``df`` as a new snapshot, so that it is computed once however often it is used."""
+    return df.sparkSession.read.schema(df.schema).parquet(write_snapshot(df, root))
+
+
 def latest_snapshot(spark: SparkSession, root: str) -> str | None:
     """The newest complete snapshot folder under ``root``, or None."""
-    fs, p = _fs(spark, root)
+    fs, p = file_system(spark, root)
     if not fs.exists(p):
         return None
     names = sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
@@ -82,36 +79,6 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str])
      .partitionBy(*partition_by).parquet(path))
 
 
-def _partition_files(spark: SparkSession, path: str, partition: str) -> set[str]:
-    fs, p = _fs(spark, f"{path.rstrip('/')}/{partition}")
-    return {s.getPath().getName() for s in fs.listStatus(p)} if fs.exists(p) else set()
-
-
-def replace_periods(df: DataFrame, path: str, periods: list[tuple[int, int]]) -> None:
-    """Replace the given (year, quarter) partitions, those without new rows by an empty one.
-
-    A dynamic overwrite leaves a partition alone when no new row belongs to it;
-    such partitions still hold the files they had before.
-    """
-    names = [f"year={year}/quarter={quarter}" for year, quarter in periods]
-    spark = df.sparkSession
-    before = {name: _partition_files(spark, path, name) for name in names}
-    overwrite_partitions(df, path, ["year", "quarter"])
-    empty = spark.createDataFrame([], df.drop("year", "quarter").schema)
-    for name in names:
-        if before[name] and _partition_files(spark, path, name) == before[name]:
-            empty.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{name}")
-
-
-def mark_built(spark: SparkSession, table: str) -> None:
-    """Record beside a table that its first complete build has finished."""
-    spark.range(1).write.mode("overwrite").parquet(f"{table.rstrip('/')}-built")
-
-
-def is_built(spark: SparkSession, table: str) -> bool:
-    return is_complete(spark, f"{table.rstrip('/')}-built")
-
-
 def append(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     df.write.mode("append").partitionBy(*partition_by).parquet(path)
 

@@ -10,13 +10,14 @@ entries are validated one by one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions import blank_to_null, parse_open_date, range_start
 from marquee.functions.text import whole_number
 from marquee.functions.json import decode_once, is_one_value, is_string
 from marquee.schemas import CORRUPT, ENTRY_FIELDS, WEEKLY_BODY
+from marquee.sources.snapshots import write_and_read
 
 PAGE_REASONS = ("http_status", "parse", "shape")
 ENTRY_REASONS = ("movie_code", "title", "audience", "sales", "screens")
@@ -67,15 +68,11 @@ def json_source(pages: DataFrame) -> DataFrame:
 def choose_retries(usable: DataFrame) -> DataFrame:
     """Keep the one page a load uses per area and date: earliest fetch, then smallest id.
 
-    The choice is made on a narrow projection (four small columns), so only
-    those columns are shuffled; the pages themselves are filtered by a
-    semi-join that adaptive execution turns into a broadcast when the choice
-    is small and into a sort-merge join otherwise.
+    Each task first keeps one page per request, so only those are shuffled, and
+    each body is decoded once.
     """
-    chosen = (usable.groupBy("area_code", "request_date")
-              .agg(F.min(F.struct("fetched_at", "page_id")).alias("_c"))
-              .select(F.col("_c.page_id").alias("page_id")))
-    return usable.join(chosen, "page_id", "left_semi")
+    first = Window.partitionBy("area_code", "request_date").orderBy("fetched_at", "page_id")
+    return usable.withColumn("_place", F.row_number().over(first)).where("_place = 1").drop("_place")
 
 
 def flatten(pages_with_entries: DataFrame, limit: int | None = None) -> DataFrame:
@@ -135,12 +132,15 @@ def typed(flat_with_reason: DataFrame) -> DataFrame:
 class PageBatch:
     """One batch of weekly pages, split into the parts a load needs.
 
-    ``parsed`` decodes every body once; the other attributes are lazy plans
-    over it, so each consumer reads only the columns it needs.
+    The attributes are lazy plans over ``parsed``, so each consumer reads only the
+    columns it needs.  Jobs that use more than one of them should have the parsed
+    pages written ``below`` a folder; otherwise each use decodes the bodies again.
     """
 
-    def __init__(self, pages: DataFrame, limit: int | None = None):
+    def __init__(self, pages: DataFrame, limit: int | None = None, below: str | None = None):
         self.parsed = parse_pages(pages)
+        if below:
+            self.parsed = write_and_read(self.parsed.drop("body"), below)
         self.usable = usable_pages(self.parsed)
         self.chosen = choose_retries(self.usable)
         self.entries = with_entry_reason(flatten(self.chosen, limit))

@@ -4,16 +4,16 @@ Pages are read with ``readStream`` and an explicit schema.  Each micro-batch
 is handled by ``foreachBatch``:
 
 1. the batch's pages are parsed and landed in a table partitioned by
-   (year, quarter, batch id); a replayed batch id rewrites its own
+   period, group of areas and batch id; a replayed batch id rewrites its own
    partitions, so a restart from the checkpoint never lands a page twice;
-2. for the periods the batch touches, fact rows, rejects, totals and the
-   ranking are recomputed from every landed page of those periods plus the
-   stored facts, and their partitions are replaced.
+2. for the groups of areas that the batch touches in a period, fact rows, rejects,
+   totals and the ranking are recomputed from every landed page of theirs plus the
+   stored facts, and replace the old ones.
 
-Recomputing per period is what makes the result independent of arrival
+Recomputing whole parts is what makes the result independent of arrival
 order and batch split: a retry fetched earlier but landing later replaces
 the rows of its twin, and a replayed week changes nothing.  The work per
-batch is bounded by the touched periods, not by the whole history.
+batch is bounded by the touched parts, not by the whole history.
 
 Detail responses are folded into the movie dimension by taking, per code,
 the latest usable fetch over the current dimension and the batch; the
@@ -25,22 +25,26 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructType
 
-from marquee.operators import dedup, genres, ranking, rollup
+from marquee.operators import dedup, genres, ranking
 from marquee.plans import inputs
-from marquee.schemas import (DETAIL_PAGES, FACT_COLUMNS, PERIOD, TOTALS_COLUMNS,
+from marquee.schemas import (DETAIL_PAGES, ENTRY, FACT_COLUMNS, RANKING, REJECTS, TOTALS, WEEKLY_FACTS,
                              WEEKLY_PAGES)
 from marquee.session import fresh_dir
 from marquee.sources import detail_pages as detail_src
 from marquee.sources import snapshots, tables
+from marquee.sources.periods import PART_COLUMNS, Part, PeriodTable, area_group, in_parts
 from marquee.sources.weekly_pages import (choose_retries, entry_rejects, flatten, page_rejects,
                                           parse_pages, typed, usable_pages, with_entry_reason)
 
 LANDED_COLUMNS = ["page_id", "area_code", "request_date", "fetched_at", "http_status",
                   "reason", "show_range", "entries"]
 QUARANTINE_COLUMNS = ["page_id", "area_code", "request_date", "pos", "reason"]
-RANKING_COLUMNS = ["area_code", "year", "quarter", "rank", "title", "open_date", "audience",
-                   "audience_text"]
+LANDED = (StructType([field for field in WEEKLY_PAGES if field.name != "body"])
+          .add("reason", StringType()).add("show_range", StringType()).add("entries", ArrayType(ENTRY))
+          .add("year", IntegerType()).add("quarter", IntegerType()).add("area_group", IntegerType())
+          .add("batch_id", LongType()))
 
 
 class PageStream:
@@ -51,108 +55,82 @@ class PageStream:
         self.root = root
         self.stored = stored_facts
         self.landed = f"{root}/landed"
-        self.facts = f"{root}/facts"
-        self.quarantine = f"{root}/quarantine"
-        self.totals = f"{root}/totals"
-        self.ranking = f"{root}/ranking"
+        self.facts = PeriodTable(spark, f"{root}/facts", StructType([f for f in WEEKLY_FACTS if f.name in FACT_COLUMNS]))
+        self.quarantine = PeriodTable(spark, f"{root}/quarantine", REJECTS)
+        self.totals = PeriodTable(spark, f"{root}/totals", TOTALS)
+        self.ranking = PeriodTable(spark, f"{root}/ranking", RANKING)
         self.checkpoint = f"{root}/_checkpoint"
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         touched = self.land(batch, batch_id)
-        if not touched:
-            return
-        # The periods this batch touches are rebuilt right after, so a first
-        # batch only needs the other stored periods built up front.
-        self.bootstrap(skip=touched)
-        self.rebuild(touched)
+        if touched:
+            # the first batch also builds everything that is stored already
+            self.rebuild(touched if self.ranking.exists() else None)
 
-    def land(self, batch: DataFrame, batch_id: int) -> list[tuple[int, int]]:
-        """Parse and land the batch's pages; return the (year, quarter) pairs it touches."""
+    def land(self, batch: DataFrame, batch_id: int) -> list[Part]:
+        """Parse and land the batch's pages; return the parts it touches."""
         if batch.isEmpty():
             return []
         parsed = (parse_pages(batch)
                   .withColumn("year", F.year("request_date"))
                   .withColumn("quarter", F.quarter("request_date"))
-                  .withColumn("batch_id", F.lit(int(batch_id)))
-                  .select(*LANDED_COLUMNS, "year", "quarter", "batch_id"))
-        snapshots.overwrite_partitions(parsed, self.landed, ["year", "quarter", "batch_id"])
-        return [(r.year, r.quarter) for r in
-                self.spark.read.parquet(self.landed)
-                .filter(F.col("batch_id") == int(batch_id))
-                .select(*PERIOD).distinct().collect()]
-
-    def rebuild(self, touched: list[tuple[int, int]]) -> None:
-        """Recompute facts, rejects, totals and ranking of the touched periods."""
-        # The batch touches a few quarters at most; as a literal predicate they
+                  .withColumn("area_group", area_group())
+                  .withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
+                  .select(*LANDED.fieldNames()))
+        snapshots.overwrite_partitions(parsed, self.landed, [*PART_COLUMNS, "batch_id"])
+        return [tuple(row) for row in self.landed_pages().where(F.col("batch_id") == int(batch_id))
+                .select(*PART_COLUMNS).distinct().collect()]
+
+    def landed_pages(self) -> DataFrame:
+        return snapshots.read_or_empty(self.spark, self.landed, LANDED)
+
+    def rebuild(self, parts: list[Part] | None) -> None:
+        """Recompute facts, rejects, totals and ranking of the given parts, or of everything.
+
+        The ranking comes last: once it exists, a first build has finished.
+        """
+        # A batch touches a few quarters at most; as a literal predicate they
         # prune the landed and stored tables to those partitions.
-        in_periods = tables.periods_filter(touched)
-        landed = self.spark.read.parquet(self.landed)
+        landed, stored = self.landed_pages(), self.stored
+        if parts is not None:
+            landed, stored = landed.where(in_parts(parts, F.col("area_group"))), stored.where(in_parts(parts))
         # A page landed by two batches (a rerun) counts once.
-        pages = dedup.first_per_key(landed.filter(in_periods).select(*LANDED_COLUMNS, "batch_id"),
+        pages = dedup.first_per_key(landed.select(*LANDED_COLUMNS, "batch_id"),
                                     ["page_id"], [("batch_id", True)]).select(*LANDED_COLUMNS)
-
-        usable = usable_pages(pages)
-        chosen = choose_retries(usable)
         # Rejects, new facts and totals all read the flattened entries; keeping
         # them for the three writes parses and flattens the pages once.
-        entries = with_entry_reason(flatten(chosen)).persist(StorageLevel.MEMORY_AND_DISK)
+        entries = with_entry_reason(flatten(choose_retries(usable_pages(pages)))).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             rows = typed(entries)
-            stored = self.stored.filter(in_periods)
-
-            rejects = page_rejects(pages).unionByName(entry_rejects(entries))
-            snapshots.replace_periods(
-                rejects.withColumn("year", F.year("request_date"))
-                .withColumn("quarter", F.quarter("request_date")), self.quarantine, touched)
-            snapshots.replace_periods(inputs.new_fact_rows(rows, stored), self.facts, touched)
-            totals = inputs.totals_from(stored, rows).select(*TOTALS_COLUMNS)
-            snapshots.replace_periods(totals, self.totals, touched)
+            rejects = (page_rejects(pages).unionByName(entry_rejects(entries))
+                       .withColumns({"year": F.year("request_date"), "quarter": F.quarter("request_date")}))
+            self.quarantine.replace(rejects, parts)
+            self.facts.replace(inputs.new_fact_rows(rows, stored), parts)
+            self.totals.replace(inputs.totals_from(stored, rows), parts)
         finally:
             entries.unpersist()
-
-        fresh = self.spark.read.parquet(self.totals).filter(in_periods)
-        snapshots.replace_periods(ranking.quarter_ranking(fresh).select(*RANKING_COLUMNS),
-                                       self.ranking, touched)
+        fresh = self.totals.read()
+        self.ranking.replace(ranking.quarter_ranking(fresh if parts is None else fresh.where(in_parts(parts))), parts)
 
     def next_load_id(self) -> int:
         """A new negative batch id: streams count theirs up from 0, so they never meet."""
-        if not snapshots.has_partitions(self.spark, self.landed):
-            return -1
-        row = self.spark.read.parquet(self.landed).agg(F.min("batch_id")).first()
-        return min(0, int(row[0] or 0)) - 1
+        return min(0, self.landed_pages().agg(F.min("batch_id")).first()[0] or 0) - 1
 
     def load(self, pages: DataFrame) -> None:
         """Apply one batch of pages outside a stream, exactly as a micro-batch would."""
         self.process(pages, self.next_load_id())
-        self.bootstrap()
+        self.build_stored()
 
-    def bootstrap(self, skip: list[tuple[int, int]] = ()) -> None:
-        """Build totals and ranking of the stored periods once, before the first batch.
-
-        ``skip`` names periods the caller rebuilds itself straight after.
-        Nothing happens once the step has been marked as finished; a stop
-        before that redoes it, which only replaces the partitions it writes.
-        """
-        if snapshots.is_built(self.spark, self.ranking):
-            return
-        stored = self.stored.filter(~tables.periods_filter(skip)) if skip else self.stored
-        totals = rollup.rollup_totals(dedup.drop_replayed_weeks(stored)).select(*TOTALS_COLUMNS)
-        snapshots.overwrite_partitions(totals, self.totals, PERIOD)
-        if not snapshots.has_partitions(self.spark, self.totals):
-            snapshots.mark_built(self.spark, self.ranking)
-            return
-        written = self.spark.read.parquet(self.totals)
-        if skip:
-            written = written.filter(~tables.periods_filter(skip))
-        snapshots.overwrite_partitions(ranking.quarter_ranking(written).select(*RANKING_COLUMNS),
-                                       self.ranking, PERIOD)
-        snapshots.mark_built(self.spark, self.ranking)
+    def build_stored(self) -> None:
+        """Build the tables from the stored facts if no batch has done so."""
+        if not self.ranking.exists():
+            self.rebuild(None)
 
     def run(self, source: str, max_files_per_trigger: int | None = None) -> None:
         """Process every page file under ``source`` and stop (restartable from the checkpoint).
 
-        The first batch builds the stored periods it does not touch; a run
-        that receives no page builds them all at the end.
+        The first batch also builds everything that is stored; without any
+        page that happens at the end.
         """
         reader = self.spark.readStream.schema(WEEKLY_PAGES)
         if max_files_per_trigger:
@@ -163,7 +141,7 @@ class PageStream:
                  .trigger(availableNow=True)
                  .start())
         query.awaitTermination()
-        self.bootstrap()
+        self.build_stored()
 
 
 def run_page_stream(spark: SparkSession, source: str, stored_facts: DataFrame, root: str,
@@ -178,40 +156,24 @@ def _stream_folder(spark: SparkSession, folder: str, label: str) -> PageStream:
                            tables.weekly_facts(spark, folder), fresh_dir(spark, label))
 
 
-def _read_or_empty(spark: SparkSession, path: str, columns: list[str], ddl: str) -> DataFrame:
-    if snapshots.exists(spark, path):
-        return spark.read.parquet(path).select(*columns)
-    return spark.createDataFrame([], ddl)
-
-
 def stream_weekly_facts(spark: SparkSession, folder: str) -> DataFrame:
     """New de-duplicated fact rows, maintained while pages stream in."""
-    s = _stream_folder(spark, folder, "stream-facts")
-    return _read_or_empty(spark, s.facts, FACT_COLUMNS,
-                          "area_code string, year int, quarter int, request_date date, "
-                          "show_range string, week_start date, pos int, movie_code string, "
-                          "title string, open_date date, audience bigint, audience_cum bigint, "
-                          "sales bigint, screens bigint")
+    return _stream_folder(spark, folder, "stream-facts").facts.read().select(*FACT_COLUMNS)
 
 
 def stream_payload_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Rejected pages and entries, maintained while pages stream in."""
-    s = _stream_folder(spark, folder, "stream-quarantine")
-    return _read_or_empty(spark, s.quarantine, QUARANTINE_COLUMNS,
-                          "page_id bigint, area_code string, request_date date, pos int, "
-                          "reason string")
+    return _stream_folder(spark, folder, "stream-quarantine").quarantine.read().select(*QUARANTINE_COLUMNS)
 
 
 def stream_period_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Per-area quarterly title totals kept current while pages stream in."""
-    s = _stream_folder(spark, folder, "stream-totals")
-    return spark.read.parquet(s.totals).select(*TOTALS_COLUMNS)
+    return _stream_folder(spark, folder, "stream-totals").totals.read()
 
 
 def stream_quarter_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """Each area and quarter's top 10 titles kept current while pages stream in."""
-    s = _stream_folder(spark, folder, "stream-ranking")
-    return spark.read.parquet(s.ranking).select(*RANKING_COLUMNS)
+    return _stream_folder(spark, folder, "stream-ranking").ranking.read()
 
 
 class DetailStream:
@@ -283,5 +245,4 @@ def stream_genre_counts(spark: SparkSession, folder: str) -> DataFrame:
     latest = snapshots.latest_snapshot(spark, details.dimension)
     dimension = (spark.read.parquet(latest) if latest is not None else
                  spark.createDataFrame([], "movie_code string, genres array<string>"))
-    totals = spark.read.parquet(pages.totals).select(*TOTALS_COLUMNS)
-    return genres.genre_counts(totals, dimension.select("movie_code", "genres"))
+    return genres.genre_counts(pages.totals.read(), dimension.select("movie_code", "genres"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from marquee.plans.loads import load_period_totals_into, load_weekly_facts_into, merge_totals_into
+from marquee.plans.loads import load_period_totals_into, load_weekly_facts_into, merge_totals_into, read_rejects
 from marquee.schemas import TOTALS_COLUMNS, WEEKLY_FACTS
 from marquee.sources.weekly_pages import PageBatch
 from tests.fixtures import entry, page_body, pages_frame
@@ -27,7 +27,7 @@ def test_two_loads_keep_both_batches_rejects_and_a_rerun_appends_nothing(spark,
     pages = [pages_frame(spark, [(i, area, REQ, AT, 200, page_body("soon", [entry("1", "T"), entry("2", "U", audience="x")]))])
              for i, area in ((1, "A"), (2, "B"))]
     assert [load_weekly_facts_into(spark, p, stored, scratch).count() for p in (*pages, pages[0])] == [1, 1, 0]
-    assert {r.page_id for r in spark.read.parquet(f"{scratch}/quarantine").collect()} == {1, 2}
+    assert {r.page_id for r in read_rejects(spark, f"{scratch}/quarantine").collect()} == {1, 2}
 
 
 def test_page_rules(spark):

@@ -83,11 +83,11 @@ def test_stream_equals_batch_in_any_split(spark, small_folder, scratch, landing)
     s = streams.run_page_stream(spark, landing, stored, f"{scratch}/stream", max_files_per_trigger=1)
     pages = tables.weekly_pages(spark, small_folder)
     batch_totals = inputs.totals_from(stored, inputs.PageBatch(pages).rows).select(*TOTALS_COLUMNS)
-    _same(spark.read.parquet(s.totals).select(*TOTALS_COLUMNS), batch_totals)
+    _same(s.totals.read(), batch_totals)
     batch_facts = inputs.new_fact_rows(inputs.PageBatch(pages).rows, stored)
-    _same(spark.read.parquet(s.facts).select(*batch_facts.columns), batch_facts)
+    _same(s.facts.read().select(*batch_facts.columns), batch_facts)
     rejects = inputs.PageBatch(pages).rejects()
-    _same(spark.read.parquet(s.quarantine).select(*rejects.columns), rejects)
+    _same(s.quarantine.read().select(*rejects.columns), rejects)
 
 
 def test_detail_stream_equals_batch(spark, small_folder, scratch):
@@ -110,6 +110,6 @@ def test_stream_restarts_from_checkpoint(spark, small_folder, scratch):
     pages.filter("request_date < DATE'2024-08-01'").write.parquet(f"{landing}/early")
     s = streams.run_page_stream(spark, f"{landing}/*", stored, root)
     expected = inputs.totals_from(stored, inputs.PageBatch(pages).rows).select(*TOTALS_COLUMNS)
-    _same(spark.read.parquet(s.totals).select(*TOTALS_COLUMNS), expected)
+    _same(s.totals.read(), expected)
     rejects = inputs.PageBatch(pages).rejects()
-    _same(spark.read.parquet(s.quarantine).select(*rejects.columns), rejects)
+    _same(s.quarantine.read().select(*rejects.columns), rejects)
