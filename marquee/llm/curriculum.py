@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.llm.inputs import saved
+from marquee.llm.inputs import join_found, saved
 
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (3.0, 1.0, 2.0)
@@ -129,9 +129,9 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: fl
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """The documents that the mix takes, as often as it takes them, in training order.
 
-    Keeps the columns of ``docs``; documents with no words leave.
+    Keeps the columns of ``docs``; documents with no words leave.  Rows that repeat a
+    doc_id are used as often as all of them together; one of them stands for the others.
     """
-    uses = (mix_sources(docs).where("copies > 0")
-            .select(F.col("doc_id").alias("_used"), F.explode("positions").alias("_position")))
-    return (docs.join(uses, F.col("doc_id") == F.col("_used"))
-            .orderBy("_position", "doc_id").select(*docs.columns))
+    uses = mix_sources(docs).where("copies > 0").select("doc_id", F.explode("positions").alias("position"))
+    return (join_found(docs.dropDuplicates(["doc_id"]), uses)
+            .orderBy("position", "doc_id").select("doc.*"))

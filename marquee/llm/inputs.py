@@ -7,6 +7,7 @@ from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marquee.session import fresh_dir
 
@@ -27,6 +28,14 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def join_found(docs: DataFrame, found: DataFrame, how: str = "inner") -> DataFrame:
+    """Documents, each whole in a column ``doc``, joined to what was ``found`` for their doc_id.
+
+    Only ``doc`` and the columns of ``found`` meet, so documents may have columns of any name.
+    """
+    return docs.select(F.struct("*").alias("doc")).join(found, F.col("doc.doc_id") == F.col("doc_id"), how)
+
+
 def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.inputs import saved, shuffle_width
+from marquee.llm.inputs import join_found, saved, shuffle_width
 from marquee.llm.links import group_roots, smallest_reachable
 from marquee.llm.words import LOWER_CODES, U, hash_words, mix, prefix_hashes, range_hashes
 
@@ -210,7 +210,9 @@ def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[int, int]
 
 
 def one_of_each_group(docs: DataFrame, percent: int = LEAST_PERCENT, size: int = SHINGLE) -> DataFrame:
-    """The documents without those that links connect to one with a smaller doc_id."""
-    others = (similar_documents(docs, percent, size).where("doc_id != component_id")
-              .select(F.col("doc_id").alias("_id")))
-    return docs.join(others, F.col("doc_id") == F.col("_id"), "left_anti")
+    """The documents without those that links connect to one with a smaller doc_id.
+
+    Rows that repeat a doc_id stay or leave together.
+    """
+    others = similar_documents(docs, percent, size).where("doc_id != component_id").select("doc_id")
+    return join_found(docs, others, "left_anti").select("doc.*")

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.llm.inputs import join_found
 from marquee.llm.recompression import leading_symbols
 from marquee.llm.repeats import covered, repeated_spans
 from marquee.llm.words import hash_words, prefix_hashes
@@ -61,9 +62,10 @@ def drop_repeated_passages(docs: DataFrame, size: int = WINDOW) -> DataFrame:
 
 
 def without_repeated_passages(docs: DataFrame) -> DataFrame:
-    """The documents with repeated passages cut out; the others' texts stay as they are."""
-    kept = (drop_repeated_passages(docs).where("n_removed > 0")
-            .select(F.col("doc_id").alias("_id"), F.col("kept").alias("_kept")))
-    text = F.coalesce("_kept", "text").alias("text")
-    return (docs.join(kept, F.col("doc_id") == F.col("_id"), "left")
-            .select(*[text if c == "text" else c for c in docs.columns]))
+    """The documents with repeated passages cut out; the others' texts stay as they are.
+
+    Every row stays, with its other columns.  Rows that repeat both doc_id and text are cut alike.
+    """
+    kept = drop_repeated_passages(docs).where("n_removed > 0").select("doc_id", "kept").dropDuplicates(["doc_id"])
+    text = F.coalesce("kept", "doc.text")
+    return join_found(docs, kept, "left").select(F.col("doc").withField("text", text).alias("doc")).select("doc.*")
