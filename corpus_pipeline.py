@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from marquee.llm.chunked_bpe import decode_ids, encode_documents, id_digests
 from marquee.llm.curriculum import mixed_documents
-from marquee.llm.inputs import read_table, saved, tokenizer_file
+from marquee.llm.inputs import join_found, read_table, saved, tokenizer_file
 from marquee.llm.quality import labelled_sample, score_quality, train
 from marquee.llm.shingle_join import one_of_each_group
 from marquee.llm.word_repeats import without_repeated_passages
@@ -30,8 +30,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that a classifier trained on the folder's labels rejects."""
     labels = read_table(spark, folder, "labels", ["doc_id", "quality"])
     scores = score_quality(docs, train(labelled_sample(docs, labels)))
-    rejected = scores.where("predicted = 0").select(F.col("doc_id").alias("_id"))
-    return docs.join(rejected, F.col("doc_id") == F.col("_id"), "left_anti")
+    return join_found(docs, scores.where("predicted = 0").select("doc_id"), "left_anti").select("doc.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
