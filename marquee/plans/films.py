@@ -1,4 +1,4 @@
-"""Film jobs over all areas and quarters: whole runs and next week's audience."""
+"""Film jobs over all areas and quarters: whole runs, charts, forecasts and comparable films."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.operators import films
+from marquee.operators import comparable, films
 from marquee.plans import inputs
 from marquee.sources import tables
 
@@ -32,3 +32,8 @@ def weekly_chart(spark: SparkSession, folder: str) -> DataFrame:
 def audience_forecast(spark: SparkSession, folder: str, start: dt.date = FORECAST_START) -> DataFrame:
     """Each charted film's audience in the following week, per area, to plan screens by."""
     return films.next_week_audience(_weeks(spark, folder), start)
+
+
+def comparable_films(spark: SparkSession, folder: str) -> DataFrame:
+    """Each film's ten films of a shared genre with the most similar first four weeks, to judge its further run."""
+    return comparable.comparable_films(_weeks(spark, folder), inputs.movie_dimension(spark, folder))

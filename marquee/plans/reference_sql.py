@@ -643,17 +643,19 @@ STREAM_GENRE_COUNTS = GENRE_COUNTS
 
 
 # Films: one row per area, film and week, then whole runs.
-FILM_RUNS = f"""
-WITH {PAGES}, all_rows AS (
+FILM_WEEKS = f"""all_rows AS (
   SELECT {FACT_COLS}, 0 AS src, loaded_at AS ts FROM weekly_facts
   UNION ALL
   SELECT {FACT_COLS}, 1 AS src, fetched_at AS ts FROM page_rows
 ), w AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY area_code, movie_code, week_start
-      ORDER BY request_date, pos, src, ts, audience DESC, sales DESC, title) AS rn
+      ORDER BY request_date, pos, src, ts, audience DESC, sales DESC, title, screens) AS rn
     FROM all_rows WHERE week_start IS NOT NULL) WHERE rn = 1
-), per_week AS (
+)"""
+
+FILM_RUNS = f"""
+WITH {PAGES}, {FILM_WEEKS}, per_week AS (
   SELECT movie_code, week_start, sum(audience) AS a,
          row_number() OVER (PARTITION BY movie_code ORDER BY week_start) AS nth,
          row_number() OVER (PARTITION BY movie_code ORDER BY sum(audience) DESC, week_start) AS place
@@ -675,16 +677,7 @@ GROUP BY w.movie_code"""
 
 # Each week's chart over all areas.
 WEEKLY_CHART = f"""
-WITH runs AS ({FILM_RUNS}), {PAGES}, all_rows AS (
-  SELECT {FACT_COLS}, 0 AS src, loaded_at AS ts FROM weekly_facts
-  UNION ALL
-  SELECT {FACT_COLS}, 1 AS src, fetched_at AS ts FROM page_rows
-), w AS (
-  SELECT * FROM (
-    SELECT *, row_number() OVER (PARTITION BY area_code, movie_code, week_start
-      ORDER BY request_date, pos, src, ts, audience DESC, sales DESC, title, screens) AS rn
-    FROM all_rows WHERE week_start IS NOT NULL) WHERE rn = 1
-), films AS (
+WITH runs AS ({FILM_RUNS}), {PAGES}, {FILM_WEEKS}, films AS (
   SELECT w.week_start, w.movie_code, r.title, CAST(sum(w.audience) AS BIGINT) AS audience,
          CAST(sum(w.sales) AS BIGINT) AS sales, CAST(sum(screens) AS BIGINT) AS screens,
          count(DISTINCT area_code) AS areas
@@ -700,6 +693,27 @@ SELECT a.week_start, a.rank, a.movie_code, a.title, a.audience, a.sales, a.scree
         WHERE f.movie_code = a.movie_code AND f.week_start <= a.week_start) AS audience_to_date
 FROM ranked a LEFT JOIN ranked b ON b.movie_code = a.movie_code AND b.week_start = a.week_start - 7"""
 
+# Each film's ten films of a shared genre with the most similar first four weeks, by comparing all pairs.
+COMPARABLE_FILMS = f"""
+WITH runs AS ({FILM_RUNS}), {PAGES}, {FILM_WEEKS}, {DETAILS}, openings AS (
+  SELECT r.movie_code, r.title, r.audience, list_filter(d.genres, lambda g: g IS NOT NULL) AS genres,
+         CAST(coalesce(sum(w.audience) FILTER (w.week_start = r.first_week + 0), 0) AS BIGINT) AS a0,
+         CAST(coalesce(sum(w.audience) FILTER (w.week_start = r.first_week + 7), 0) AS BIGINT) AS a1,
+         CAST(coalesce(sum(w.audience) FILTER (w.week_start = r.first_week + 14), 0) AS BIGINT) AS a2,
+         CAST(coalesce(sum(w.audience) FILTER (w.week_start = r.first_week + 21), 0) AS BIGINT) AS a3
+  FROM runs r JOIN w USING (movie_code) JOIN dimension d USING (movie_code)
+  WHERE r.first_week > (SELECT min(week_start) FROM w) AND r.first_week + 21 <= (SELECT max(week_start) FROM w)
+  GROUP BY r.movie_code, r.title, r.audience, d.genres
+), pairs AS (
+  SELECT a.movie_code, b.movie_code AS match_code, b.title AS match_title, b.audience AS match_audience,
+         abs(a.a0 - b.a0) + abs(a.a1 - b.a1) + abs(a.a2 - b.a2) + abs(a.a3 - b.a3) AS difference
+  FROM openings a JOIN openings b ON a.movie_code <> b.movie_code AND list_has_any(a.genres, b.genres)
+), ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY movie_code ORDER BY difference, match_code) AS INTEGER) AS rank
+  FROM pairs
+)
+SELECT movie_code, rank, match_code, match_title, difference, match_audience FROM ranked WHERE rank <= 10"""
+
 # Stored weeks against the entry fetched last, retries included.
 CORRECT_WEEKLY_FACTS = f"""
 WITH {PAGES.replace("JOIN chosen c USING (page_id)", "")}, stored AS (
@@ -804,6 +818,6 @@ def reference_sql() -> dict[str, str]:
              "genre_counts", "codes_without_detail", "stream_period_totals",
              "stream_quarter_ranking", "stream_payload_quarantine", "stream_genre_counts",
              "area_share", "film_runs", "update_running_totals", "weekly_chart", "correct_weekly_facts",
-             "fetch_plan"]
+             "fetch_plan", "comparable_films"]
     g = globals()
     return {name: g[name.upper()] for name in names}
