@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 import re
 import zlib
-from array import array
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -21,6 +22,7 @@ from marquee.llm.packing import PackedReader, PackedWriter
 # the characters that Unicode calls white space
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 SEGMENT = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
+SPACES = frozenset(re.findall(f"[{SPACE}]", "".join(map(chr, range(0x3001)))))
 REMEMBERED = 1_000_000
 READ_AT_ONCE = 1 << 20
 
@@ -31,7 +33,7 @@ class SegmentEncoder:
     The tokenizer's split pattern never lets a piece run from a visible
     character into white space, so a text can be cut before every run of white
     space that follows a word without changing its ids.  Words repeat often;
-    their ids are remembered up to a fixed number of segments.
+    their ids are remembered up to a fixed number of segments, the oldest half leaving first.
     """
 
     def __init__(self, path: str):
@@ -40,21 +42,46 @@ class SegmentEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.vocabulary = self.tokenizer.get_vocab_size()
+        # a character of a byte-level token stands for one byte
+        self.lengths = np.zeros(self.vocabulary, dtype=np.int64)
+        for token, number in self.tokenizer.get_vocab(with_added_tokens=False).items():
+            self.lengths[number] = len(token)
         self.known: dict[str, bytes] = {}
 
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype=np.uint32)
+
+    def _learn(self, segments: list[str]) -> None:
+        """Encode new segments, those from white space to a visible character in one piece."""
+        whole = [s for s in segments if s[0] in SPACES and s[-1] not in SPACES]
+        if whole:
+            ids = self._ids("".join(whole))
+            ends = np.cumsum([len(s.encode()) for s in whole])
+            cuts = (4 * np.searchsorted(np.cumsum(self.lengths[ids]), ends, "right")).tolist()
+            data = ids.tobytes()
+            self.known.update(zip(whole, [data[a:b] for a, b in zip([0, *cuts], cuts)]))
+        for segment in segments if len(whole) < len(segments) else ():
+            if segment not in self.known:
+                self.known[segment] = self._ids(segment).tobytes()
+
     def encode(self, text: str) -> np.ndarray:
         segments = SEGMENT.findall(text)
         found = list(map(self.known.get, segments))
         if None in found:
-            new = list(dict.fromkeys(s for s, ids in zip(segments, found) if ids is None))
-            if len(self.known) + len(new) > REMEMBERED:
-                self.known, new = {}, list(dict.fromkeys(segments))
-            coded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            self.known.update(zip(new, [array("I", e.ids).tobytes() for e in coded]))
+            if len(self.known) > REMEMBERED:
+                self.known = dict(islice(self.known.items(), REMEMBERED // 2, None))
+                found = map(self.known.get, segments)
+            self._learn(list(dict.fromkeys(s for s, ids in zip(segments, found) if ids is None)))
             found = map(self.known.__getitem__, segments)
         return np.frombuffer(b"".join(found), dtype=np.uint32)
 
 
+@lru_cache(maxsize=1)
+def encoder_at(path: str) -> SegmentEncoder:
+    """One encoder for all tasks of a Python worker, so that each finds the words of those before it."""
+    return SegmentEncoder(path)
+
+
 def write_token_files(docs: DataFrame, tokenizer: str, end_id: int = 0) -> DataFrame:
     """Encode every text and write packed id files; returns the list of files.
 
@@ -75,7 +102,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int = 0) -> DataF
         first = next(batches, None)
         if first is None:
             return
-        encoder = SegmentEncoder(tokenizer)
+        encoder = encoder_at(tokenizer)
         name = new_file(folder, ".ids")
         end = np.array([end_id], dtype=np.uint32)
         with open_output(name) as out:

@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from marquee.llm import chunked_bpe, quality, shingle_join
+from marquee.llm import chunked_bpe, quality, shingle_join, token_files
 from marquee.llm.archives import read_archives, write_archives
 from marquee.llm.byte_repeats import drop_repeated_bytes
 from marquee.llm.curriculum import mix_sources, mixed_documents
@@ -222,3 +222,16 @@ def test_similar_pairs_are_missed_as_seldom_at_any_threshold(percent):
     keys = shingle_join.first_shingles(np.arange(1, 50, dtype=np.uint64),
                                        shingle_join.shingle_orders(shingle_join.group_count(percent)))
     assert (1 - (percent / 100) ** shingle_join.TOGETHER) ** len(keys) < 1e-9
+
+
+def test_remembered_segments_give_the_ids_of_whole_texts(monkeypatch):
+    """Odd white space, control characters and special strings, with room for very few segments."""
+    from tokenizers import Tokenizer
+    monkeypatch.setattr(token_files, "REMEMBERED", 6)
+    path, draw = tokenizer_file("byte_bpe_50k.json"), random.Random(5)
+    encoder, library = token_files.SegmentEncoder(path), Tokenizer.from_file(path)
+    library.encode_special_tokens = True
+    parts = [" ", "  ", "\n", "\x85", "　", "\x1c", "\x1f", "​", "a", "it's", "'ll", "é", "한", "12", "...", "<|endoftext|>"]
+    for _ in range(300):
+        text = "".join(draw.choices(parts, k=draw.randint(0, 12)))
+        assert encoder.encode(text).tolist() == library.encode(text, add_special_tokens=False).ids, repr(text)
