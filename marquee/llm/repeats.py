@@ -70,7 +70,8 @@ def repeated_spans(docs: DataFrame, size: int, read: Reader, sample: Sampler,
                      pa.array(range_hashes(sums, at, at + size).view(np.int64)), pa.array(at, pa.int32())],
                     names=["doc_id", "key", "window", "at"])
 
-    found = saved(docs.mapInArrow(samples, "doc_id long, key long, context long, low int, high int"), "samples")
+    # sampled anew for each of its two uses, which takes less than writing and reading all samples
+    found = docs.mapInArrow(samples, "doc_id long, key long, context long, low int, high int")
     # written first, so that Spark can split a key with very many samples in the join
     several = saved(found.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"), "shared-keys")
     found = saved(found.join(several.hint("merge"), "key", "left_semi"), "shared-samples")
