@@ -31,14 +31,28 @@ def first_per_key(df: DataFrame, key: Sequence[str], order: Order) -> DataFrame:
     collapses before the shuffle and no task ever holds a hot group.
     """
     payload = [c for c in df.columns if c not in key]
+    ordered = dict(order)
     fields = []
-    for i, (c, nulls_last) in enumerate(order):
+    for c, nulls_last in order:
         if nulls_last:
-            fields.append(F.col(c).isNull().alias(f"_o{i}n"))
-        fields.append(F.col(c).alias(f"_o{i}"))
-    first = F.min(F.struct(*fields, *[F.col(c) for c in payload])).alias("_first")
-    return df.groupBy(*key).agg(first).select(*key, *[F.col(f"_first.{c}").alias(c)
-                                                      for c in payload])
+            fields.append(F.col(c).isNull().alias(f"_no_{c}"))
+        fields.append(F.col(c))
+    # a column of the ordering is its own payload: sent once, not twice
+    rest = [F.col(c) for c in payload if c not in ordered]
+    first = F.min(F.struct(*fields, *rest)).alias("_first")
+    return df.groupBy(*key).agg(first).select(*key, *[F.col("_first").getField(c).alias(c) for c in payload])
+
+
+def gathered(df: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The distinct rows of ``df``, those of one ``key`` in one partition.
+
+    Aggregates by ``key`` and further columns then need no shuffle of their own.  Each
+    map task first combines copies of a row and sends the key once for all its rows.
+    A key's distinct rows must fit into memory, as a title's weeks of one quarter do.
+    """
+    rest = [c for c in df.columns if c not in key]
+    rows = df.groupBy(*key).agg(F.collect_set(F.struct(*rest)).alias("_rows"))
+    return rows.select(*key, F.inline("_rows")).select(*df.columns)
 
 
 # Remaining columns, so that rows equal on the precedence still pick one

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators import dedup, ranking, rollup
-from marquee.schemas import AREA_PERIOD_TITLE, FACT_COLUMNS, FACT_KEY
+from marquee.schemas import AREA_PERIOD, FACT_COLUMNS, FACT_KEY
 from marquee.sources import detail_pages as detail_src
 from marquee.sources import tables
 from marquee.sources.weekly_pages import PageBatch
@@ -43,7 +43,7 @@ def new_fact_rows(batch_rows: DataFrame, stored: DataFrame) -> DataFrame:
 
 def totals_from(stored: DataFrame, page_rows: DataFrame, key: str = "title") -> DataFrame:
     """Period totals over stored facts plus page rows, one shuffle for de-dup and rollup."""
-    combined = dedup.combined_fact_rows(stored, page_rows)
+    combined = dedup.gathered(dedup.combined_fact_rows(stored, page_rows), [*AREA_PERIOD, key])
     return rollup.rollup_totals(dedup.dedup_combined(combined, key), key)
 
 

@@ -4,14 +4,29 @@ from __future__ import annotations
 
 import pytest
 
-from marquee.plans import audits, reports
+from marquee.plans import audits, inputs, reports
 from marquee.sources import tables
+from marquee.sources.weekly_pages import flatten, parse_pages, typed, usable_pages, with_entry_reason
 
 
 def plan_text(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.fixture
+def fixed_plans(spark):
+    """Plans as first made, so that their text shows every shuffle."""
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.adaptive.enabled", "true")
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def page_rows(spark, folder):
+    return typed(with_entry_reason(flatten(usable_pages(parse_pages(tables.weekly_pages(spark, folder))))))
+
+
 @pytest.mark.parametrize("job", [reports.quarter_ranking, reports.genre_counts,
                                  reports.sales_screens_report, reports.combined_ranking,
                                  audits.drop_replayed_weeks, reports.audience_correlations])
@@ -54,3 +69,9 @@ def test_dedup_combines_copies_before_the_shuffle(spark, small_folder):
     first_exchange = plan.rfind("Exchange hashpartitioning")
     assert "partial_min" in plan[first_exchange:]
     assert "Window" not in plan
+
+
+def test_totals_shuffle_the_facts_once(spark, small_folder, fixed_plans):
+    text = plan_text(inputs.totals_from(tables.weekly_facts(spark, small_folder), page_rows(spark, small_folder)))
+    assert text.count("Exchange ") == 1
+    assert "partial_collect_set" in text[text.index("Exchange "):]
