@@ -107,42 +107,60 @@ def apply_line(df: DataFrame, fits: DataFrame, by: Sequence[str] = AREA_PERIOD,
 BAND_SCHEMA = ("grid_index int, x double, fit double, lo double, hi double")
 
 
-def _band_of_group(n_boot: int, grid: int, level: float, seed: int, min_points: int):
-    """The per-group bootstrap, vectorised with numpy over one group's points."""
+def _bands(by: Sequence[str], n_boot: int, grid: int, level: float, seed: int, min_points: int):
+    """The bootstrap of each group in a frame of points, vectorised with numpy over the group's resamples."""
     alpha = (1.0 - level) / 2.0
 
-    def run(key, pdf):
+    def quantile(ordered, share):
+        """The quantile of each row of sorted values, linear between neighbours."""
+        place = share * (ordered.shape[1] - 1)
+        below = int(place)
+        above = min(below + 1, ordered.shape[1] - 1)
+        return ordered[:, below] + (ordered[:, above] - ordered[:, below]) * (place - below)
+
+    def band(key, x, y):
         import numpy as np
-        import pandas as pd
 
-        cols = ["grid_index", "x", "fit", "lo", "hi"]
-        pts = pdf.sort_values(["x", "y"])
-        x = pts["x"].to_numpy(dtype="float64")
-        y = pts["y"].to_numpy(dtype="float64")
         n = len(x)
-        if n < min_points or x.min() == x.max():
-            return pd.DataFrame({c: [] for c in cols}).astype(
-                {"grid_index": "int32", "x": "float64", "fit": "float64", "lo": "float64",
-                 "hi": "float64"})
         # Draws depend only on the seed and the group key, never on partitioning.
         digest = [zlib.crc32(repr(k).encode("utf-8")) for k in key]
         rng = np.random.default_rng([int(seed), *digest])
         idx = rng.integers(0, n, size=(n_boot, n))
         xs, ys = x[idx], y[idx]
         mx, my = xs.mean(axis=1, keepdims=True), ys.mean(axis=1, keepdims=True)
-        vxx = ((xs - mx) ** 2).sum(axis=1)
-        vxy = ((xs - mx) * (ys - my)).sum(axis=1)
+        dx = xs - mx
+        vxx, vxy = (dx * dx).sum(axis=1), (dx * (ys - my)).sum(axis=1)
         keep = xs.min(axis=1) < xs.max(axis=1)
         slope = vxy[keep] / vxx[keep]
         intercept = my[keep, 0] - slope * mx[keep, 0]
         gx = np.linspace(x.min(), x.max(), grid)
-        values = intercept[:, None] + slope[:, None] * gx[None, :]
-        lo, hi = np.percentile(values, [100 * alpha, 100 * (1 - alpha)], axis=0)
+        # one row per grid point: sorting along rows is several times faster than percentiles down columns
+        values = intercept + slope * gx[:, None]
+        values.sort(axis=1)
         cx, cy = x - x.mean(), y - y.mean()
         s = (cx * cy).sum() / (cx * cx).sum()
         a = y.mean() - s * x.mean()
-        return pd.DataFrame({"grid_index": np.arange(grid, dtype="int32"), "x": gx,
-                             "fit": a + s * gx, "lo": lo, "hi": hi})
+        return gx, a + s * gx, quantile(values, alpha), quantile(values, 1 - alpha)
+
+    def run(pdf):
+        import numpy as np
+        import pandas as pd
+
+        group = pdf.groupby(by, dropna=False, sort=False).ngroup().to_numpy()
+        x, y = pdf["x"].to_numpy(dtype="float64"), pdf["y"].to_numpy(dtype="float64")
+        order = np.lexsort((y, x, group))
+        x, y, keys = x[order], y[order], [pdf[c].to_numpy()[order] for c in by]
+        ends = [*(np.flatnonzero(np.diff(group[order])) + 1), len(order)]
+        firsts, found = [], []
+        for start, end in zip([0, *ends], ends):
+            if end - start >= min_points and x[start] < x[end - 1]:
+                firsts.append(start)
+                found.append(band([k[start] for k in keys], x[start:end], y[start:end]))
+        columns = {c: np.repeat(k[firsts], grid) if firsts else k[:0] for c, k in zip(by, keys)}
+        columns["grid_index"] = np.tile(np.arange(grid, dtype="int32"), len(found))
+        for i, c in enumerate(("x", "fit", "lo", "hi")):
+            columns[c] = np.concatenate([one[i] for one in found]) if found else x[:0]
+        return pd.DataFrame(columns)
 
     return run
 
@@ -152,8 +170,9 @@ def confidence_band(points: DataFrame, by: Sequence[str] = AREA_PERIOD, x: str =
                     level: float = 0.95, seed: int = 0, min_points: int = 3) -> DataFrame:
     """Bootstrap band around each group's line of y on x, on an even grid of x.
 
-    Spark groups the points by ``by`` (one shuffle of the sample, whose
-    groups hold at most the sample size) and each group is resampled in one
+    Spark deals the groups into many small sets (one shuffle of the sample),
+    since calling Python once per group costs more than the group's own work.
+    Each group, which holds at most the sample size, is resampled in one
     vectorised step: ``n_boot`` resamples of n points drawn with
     replacement, each refitted by least squares; resamples with constant x
     are dropped.  ``lo`` and ``hi`` are the percentiles of the refitted
@@ -170,17 +189,12 @@ def confidence_band(points: DataFrame, by: Sequence[str] = AREA_PERIOD, x: str =
                        for f in points.select(*by).schema.fields) + ", " + BAND_SCHEMA
     pts = points.select(*by, F.col(x).cast("double").alias("x"),
                         F.col(y).cast("double").alias("y"))
-    fn = _band_of_group(n_boot, grid, level, seed, min_points)
-
-    def per_group(key, pdf):
-        out = fn(key, pdf)
-        for i, c in enumerate(by):
-            out.insert(i, c, key[i])
-        return out
-
     # Resampling costs far more than its small input suggests, so adaptive
-    # execution would coalesce the groups into a few tasks; a fixed count of
-    # hash partitions on the group key keeps them spread over the cluster and
-    # is the clustering the grouped function needs, so it adds no shuffle.
-    spread = pts.repartition(int(points.sparkSession.conf.get("spark.sql.shuffle.partitions")), *by)
-    return spread.groupBy(*by).applyInPandas(per_group, schema)
+    # execution would coalesce the sets into a few tasks; a fixed count of
+    # hash partitions keeps them spread over the cluster and is the clustering
+    # the grouped function needs.  A set's keys are null in the same columns, so
+    # that pandas keeps the type of the others.
+    parts = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sets = [F.pmod(F.xxhash64(*by), F.lit(16 * parts)), *[F.col(c).isNull() for c in by]]
+    spread = pts.withColumn("_set", F.concat_ws(" ", *[s.cast("string") for s in sets])).repartition(parts, "_set")
+    return spread.groupBy("_set").applyInPandas(_bands(by, n_boot, grid, level, seed, min_points), schema)

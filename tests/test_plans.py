@@ -75,3 +75,7 @@ def test_totals_shuffle_the_facts_once(spark, small_folder, fixed_plans):
     text = plan_text(inputs.totals_from(tables.weekly_facts(spark, small_folder), page_rows(spark, small_folder)))
     assert text.count("Exchange ") == 1
     assert "partial_collect_set" in text[text.index("Exchange "):]
+
+
+def test_band_groups_are_dealt_to_a_fixed_number_of_tasks(spark, small_folder, fixed_plans):
+    assert "REPARTITION_BY_NUM" in plan_text(reports.fit_confidence_band(spark, small_folder))
