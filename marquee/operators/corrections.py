@@ -19,6 +19,23 @@ def newest_entries(rows: DataFrame) -> DataFrame:
             .agg(F.max(F.struct(*order, *FIGURES)).alias("newest")))
 
 
+def with_newest_entry(stored: DataFrame, entries: DataFrame) -> DataFrame:
+    """Stored rows with their film's ``newest`` entry of the week, or null.
+
+    Both sides lie by area and week, so grouping them by film needs no further
+    shuffle, where a join would send every stored row again.
+    """
+    place = ["area_code", "week_start"]
+    rest = [name for name in stored.columns if name not in FILM_WEEK]
+    row = F.struct(*rest)
+    left = stored.select(*FILM_WEEK, row.alias("row"), F.lit(None).cast(entries.schema["newest"].dataType).alias("newest"))
+    right = (entries.where("area_code is not null and movie_code is not null").repartition(*place)
+             .select(*FILM_WEEK, F.lit(None).cast(left.schema["row"].dataType).alias("row"), "newest"))
+    films = (left.unionByName(right).groupBy(*FILM_WEEK)
+             .agg(F.collect_list("row").alias("rows"), F.max("newest").alias("newest")))
+    return films.select(*FILM_WEEK, "newest", F.inline("rows")).select(*stored.columns, "newest")
+
+
 def corrected_weeks(stored: DataFrame, rows: DataFrame) -> DataFrame:
     """Stored fact rows with the figures of entries that were fetched after they were loaded.
 
@@ -26,7 +43,7 @@ def corrected_weeks(stored: DataFrame, rows: DataFrame) -> DataFrame:
     ``old_`` columns, and ``changed``.  A missing lifetime audience replaces nothing, and a film
     that a later chart leaves out stays.
     """
-    both = stored.join(newest_entries(rows), FILM_WEEK, "left")
+    both = with_newest_entry(stored, newest_entries(rows))
     newer = F.col("newest.fetched_at") > F.col("loaded_at")
     new = {name: F.when(newer, F.col(f"newest.{name}")) for name in FIGURES}
     changed = reduce(or_, [~F.coalesce(new[name], F.col(name)).eqNullSafe(F.col(name)) for name in FIGURES])

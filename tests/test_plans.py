@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from marquee.operators import corrections, dedup
 from marquee.plans import audits, inputs, reports
 from marquee.sources import tables
 from marquee.sources.weekly_pages import flatten, parse_pages, typed, usable_pages, with_entry_reason
@@ -77,5 +78,13 @@ def test_totals_shuffle_the_facts_once(spark, small_folder, fixed_plans):
     assert "partial_collect_set" in text[text.index("Exchange "):]
 
 
+def test_corrections_shuffle_the_facts_once(spark, small_folder, fixed_plans):
+    facts = dedup.gathered(tables.weekly_facts(spark, small_folder), ["area_code", "week_start"])
+    text = plan_text(corrections.corrected_weeks(dedup.drop_replayed_weeks(facts, keep=["loaded_at"]),
+                                                 page_rows(spark, small_folder)))
+    # one shuffle of the facts, and two of the few newest entries
+    assert "Join" not in text and text.count("Exchange ") == 3
+
+
 def test_band_groups_are_dealt_to_a_fixed_number_of_tasks(spark, small_folder, fixed_plans):
     assert "REPARTITION_BY_NUM" in plan_text(reports.fit_confidence_band(spark, small_folder))
