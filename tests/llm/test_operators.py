@@ -21,9 +21,11 @@ from marquee.llm.forest import near_vectors
 from marquee.llm.inputs import tokenizer_file
 from marquee.llm.neighbours import nearest_vectors
 from marquee.llm.packing import bits_for, pack, unpack
+from marquee.llm.recompression import leading_symbols
+from marquee.llm.repeats import repeated_spans
 from marquee.llm.shingle_join import similar_documents
 from marquee.llm.token_files import read_token_files, write_token_files
-from marquee.llm.word_repeats import drop_repeated_passages
+from marquee.llm.word_repeats import drop_repeated_passages, word_sums
 
 KINDS = "doc_id long, text string, source string, spans string"
 
@@ -217,6 +219,19 @@ def test_copies_of_a_window_are_not_gathered_in_one_task(docs, remove):
     assert "Join" in plan and "Window [" not in plan
 
 
+def test_a_line_repeated_many_times_takes_few_rows(spark):
+    """Texts made up for the test: each holds one line 150 times."""
+    line = "so it goes. "
+    docs = spark.createDataFrame([(i, f"{i} {line * 150}{i}") for i in range(20)], "doc_id long, text string")
+    spans = repeated_spans(docs, 50, word_sums, lambda sums: leading_symbols(sums, 50), True)
+    found = {r.doc_id: r.n for r in spans.select("doc_id", F.size("spans").alias("n")).collect()}
+    assert sorted(found) == list(range(1, 20)) and max(found.values()) <= 10
+    assert {r.doc_id: r.n_removed for r in drop_repeated_passages(docs).collect()} == {i: 450 if i else 0 for i in range(20)}
+    # bytes also repeat within a single text
+    alone = drop_repeated_bytes(docs.where("doc_id = 7")).first()
+    assert (alone.n_bytes, alone.n_removed, alone.n_spans, alone.kept) == (1803, 1801, 1, b"77")
+
+
 @pytest.mark.parametrize("percent", [60, 80, 90, 100])
 def test_similar_pairs_are_missed_as_seldom_at_any_threshold(percent):
     keys = shingle_join.first_shingles(np.arange(1, 50, dtype=np.uint64),
